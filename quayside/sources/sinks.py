@@ -96,13 +96,9 @@ def append_to_table(spark: SparkSession, table: str, df: DataFrame, cluster_by:
     clustered(df.select(*columns), cluster_by).write.insertInto(table)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
-def string_col(name: str):
-    return F.col(name).cast("string")
+def table_location(spark: SparkSession, table: str) -> str:
+    """The storage location of a catalog table."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    raise ValueError(f"{table} has no location")

@@ -62,10 +62,13 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str], header:
             .option("multiLine", multiline)
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
 def write_csv_strings(df: DataFrame, path: str) -> None:
     """Write a frame as headed CSV text (quoted where needed), the form raw extracts arrive in."""
     (df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-       .write.mode("overwrite").option("header", True).option("escape", '"').csv(path))
+       .write.mode("overwrite").option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
