@@ -558,3 +558,60 @@ def order_totals_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_id_suffixes(spark: SparkSession, folder: str) -> DataFrame:
     return customer_id_suffix(read_table(spark, folder, "shop_customers"))
+
+
+def merge_product_loads(first_load: DataFrame, later_loads: DataFrame) -> DataFrame:
+    """Merge later product loads into a table built from the first load: matched products
+    take only the incoming weight and load stamp, new products are inserted whole."""
+    target = latest_per_key(clean_products(first_load), "product_id").select(*PRODUCTS.fieldNames())
+    source = latest_per_key(clean_products(later_loads), "product_id").select(*PRODUCTS.fieldNames())
+    return merge_listed_columns(source, target, ["product_id"], ["weight", "created_date_time"])
+
+
+def merge_listed_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of the first load, merged with all later loads on weight and stamp only."""
+    bronze = read_table(spark, folder, "shop_products")
+    first = bronze.agg(F.min(DAY)).collect()[0][0]
+    return merge_product_loads(bronze.where(F.col(DAY) == F.lit(first)), bronze.where(F.col(DAY) > F.lit(first)))
+
+
+def daily_refresh(lake: Lakehouse, bronze: dict[str, DataFrame]) -> DataFrame:
+    """Run every silver load once, for its next unprocessed bronze day, dimensions before
+    facts. Each table keeps its own mark, so a stopped refresh resumes where each table
+    stands. Returns one row per table: the day processed (null when it was up to date)
+    and the mark after the run."""
+    steps = [
+        ("customers", lambda: load_type1_dimension(lake, "customers", bronze["customers"], CUSTOMERS,
+                                                   clean_customers, "customer_id", max_n=1)),
+        ("sellers", lambda: load_type1_dimension(lake, "sellers", bronze["sellers"], SELLERS,
+                                                 clean_sellers, "seller_id", max_n=1)),
+        ("products", lambda: load_type1_dimension(lake, "products", bronze["products"], PRODUCTS,
+                                                  clean_products, "product_id", max_n=1)),
+        ("geolocation", lambda: _replace_if_new(lake, "geolocation", bronze["geolocation"], GEOLOCATION,
+                                                clean_geolocation, "zip_code_prefix")),
+        ("category_translation", lambda: _replace_if_new(lake, "category_translation", bronze["category_translation"],
+                                                         CATEGORY_TRANSLATION, clean_category_translation,
+                                                         "category_name")),
+        ("orders", lambda: load_orders(lake, bronze["orders"], max_n=1)),
+        ("order_items", lambda: load_fact_days(lake, "order_items", bronze["order_items"], clean_order_items, 1)),
+        ("order_payments", lambda: load_fact_days(lake, "order_payments", bronze["order_payments"],
+                                                  clean_order_payments, 1)),
+        ("order_reviews", lambda: load_fact_days(lake, "order_reviews", bronze["order_reviews"],
+                                                 clean_order_reviews, 1)),
+    ]
+    report = []
+    for name, step in steps:
+        days = step()
+        report.append((name, days[0] if days else None, lake.mark(name)))
+    return lake.spark.createDataFrame(report, "table string, processed_day date, mark string")
+
+
+def _replace_if_new(lake: Lakehouse, name: str, bronze: DataFrame, schema: T.StructType, clean, key: str) -> list[dt.date]:
+    """Replace a reference dimension when a snapshot newer than its mark has landed."""
+    newest = bronze.agg(F.max(DAY)).collect()[0][0]
+    mark = lake.mark(name)
+    if newest is None or newest.isoformat() <= mark:
+        return []
+    load_reference_dimension(lake, name, bronze, schema, clean, key)
+    lake.set_mark(name, newest.isoformat())
+    return [newest]

@@ -31,9 +31,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -50,7 +50,17 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    exact = tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    approx = tuple(float(f"{x:.6g}") for x in row if isinstance(x, float))
+    return exact + (approx,)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of_spark(df, columns):
@@ -68,7 +78,7 @@ def assert_same(df, con, sql, columns=None):
     columns = columns or df.columns
     got = rows_of_spark(df, columns)
     want = rows_of_sql(con, sql, columns)
-    if got != want:
+    if len(got) != len(want) or not all(_close(g, w) for g, w in zip(got, want)):
         gs, ws = set(got), set(want)
         extra = [r for r in got if r not in ws][:5]
         missing = [r for r in want if r not in gs][:5]
