@@ -25,7 +25,7 @@ def parse_json(text: Column | str) -> Column:
 def json_kind(v: Column | str, path: str = "$") -> Column:
     """JSON type of the value at ``path``: STRING, BIGINT, DOUBLE, DECIMAL(..), BOOLEAN,
     ARRAY<..>, OBJECT<..>, VOID for JSON null; SQL null when the path is absent."""
-    node = _col(v) if path == "$" else F.variant_get(_col(v), path)
+    node = _col(v) if path == "$" else F.variant_get(_col(v), path, "variant")
     return F.schema_of_variant(node)
 
 

@@ -40,12 +40,12 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in sorted(v.asDict().items()))
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in sorted(v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     return v
 
 
