@@ -13,7 +13,7 @@ from quayside.sources import landing, sinks
 from quayside.sources.incremental import (next_partitions, partition_row_counts, read_mark,
                                           read_touched_partitions, write_mark)
 from quayside.sources.storage import run_folder
-from quayside.sources.tables import read_parquet, read_table
+from quayside.sources.tables import ddl_schema, read_parquet, read_table
 
 DAY = "prcs_d"
 
@@ -122,13 +122,12 @@ PAYMENT_DDL = ("order_id string, payment_sequential int, payment_type string, pa
 
 def append_silver_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Create a day-partitioned payments table if absent and append every day's rows to it."""
-    from pyspark.sql import types as T
 
     root = run_folder(spark, "append-payments")
     database = f"append_{root.rsplit('-', 1)[-1]}"
     sinks.ensure_database(spark, database, f"{root}/catalog")
     table = f"`{database}`.`order_payments`"
-    sinks.create_table_if_absent(spark, table, T.StructType.fromDDL(PAYMENT_DDL), f"{root}/order_payments", [DAY])
+    sinks.create_table_if_absent(spark, table, ddl_schema(PAYMENT_DDL), f"{root}/order_payments", [DAY])
     rows = read_table(spark, folder, "order_payments")
     append_by_day(spark, table, rows)
     return spark.table(table)

@@ -29,18 +29,18 @@ from quayside.functions.codes import status_rank
 from quayside.functions.text import lower_trimmed, title_trimmed, trim_spaces, upper_trimmed
 from quayside.functions.time import date_of, month_start, parse_timestamp
 from quayside.operators.dedup import asc, keep_greatest, keep_least
-from quayside.operators.upsert import merge_listed_columns, rank_upsert
+from quayside.operators.upsert import merge_listed_columns
 from quayside.plans.lakehouse import Lakehouse
 from quayside.sources import sinks
-from quayside.sources.incremental import new_mark, next_partitions, scan_partitions
+from quayside.sources.incremental import FIRST_MARK, new_mark, next_partitions, scan_partitions
 from quayside.sources.storage import run_folder
-from quayside.sources.tables import read_table
+from quayside.sources.tables import ddl_schema, read_table
 
 DAY = "prcs_d"
 
 
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    return ddl_schema(ddl)
 
 
 CUSTOMERS = _schema("customer_id string, customer_unique_id string, zip_code_prefix string, city string, "
@@ -313,42 +313,50 @@ STORED_ORDERS = T.StructType(ORDERS.fields[:-1] + [T.StructField("bronze", BRONZ
 
 
 def load_orders(lake: Lakehouse, bronze: DataFrame, max_n: int | None = None,
-                name: str = "orders") -> list[dt.date]:
+                name: str = "orders", known_days: list[dt.date] | None = None) -> list[dt.date]:
     """One run of the accumulating order load.
 
     Incoming status rows and the stored rows of the same orders compete under the total
     status order; the winners replace their orders' stored rows. The order fact is
     partitioned by the winner's landing day, so a winner can move an order to another
-    partition: every partition holding a replaced or a new row is rewritten by partition
-    overwrite, and a partition left without rows is cleared. The winners are staged first,
-    which cuts the lineage the rewrite and the bookkeeping both read.
-    Replaying a batch after a crash yields the same table.
+    partition. The run therefore
+
+    1. finds the partitions holding stored rows of incoming orders with a scan of just the
+       ``order_id`` and ``prcs_d`` columns (a semi join against the batch keys);
+    2. reads only those partitions and the batch's own days (partition pruning), ranks
+       stored and incoming rows together, and stages the rewritten partitions;
+    3. swaps the staged partitions in by partition overwrite and clears any partition left
+       without rows; the mark moves last.
+
+    Replaying a batch after a crash yields the same table. ``known_days`` (the bronze day
+    list, when the caller has listed it already) spares the listing of each run.
     """
     spark = lake.spark
     path = lake.fact_path(name)
     mark = lake.mark(name)
-    days = next_partitions(bronze, mark, max_n)
+    if known_days is None:
+        days = next_partitions(bronze, mark, max_n)
+    else:
+        later = sorted(d for d in known_days if d.isoformat() > mark)
+        days = later if max_n is None else later[:max_n]
     if not days:
         return []
     batch = scan_partitions(bronze, days).where(F.col(DAY).isNotNull()).select(*BRONZE_ORDERS.fieldNames())
+    batch_keys = batch.select("order_id").distinct()
     stored = lake.read_fact(name, STORED_ORDERS)
-    winners_raw, affected_raw = rank_upsert(batch, stored.select(F.col("bronze.*")), ["order_id"],
-                                            lambda df: keep_greatest(df, ["order_id"], order_ranking(df)))
+    held = stored.select("order_id", DAY).join(batch_keys, "order_id", "left_semi").select(DAY).distinct()
+    touched = sorted(set(days) | {r[0] for r in held.collect()})
+    stored_touched = stored.where(F.col(DAY).isin(touched))
+    affected = stored_touched.join(batch_keys, "order_id", "left_semi").select(F.col("bronze.*"))
+    winners_raw = keep_greatest(batch.unionByName(affected), ["order_id"], order_ranking(batch))
     raw_row = F.struct(*[F.col(c) for c in BRONZE_ORDERS.fieldNames()]).alias("bronze")
     winners = (clean_orders(winners_raw.select("*", raw_row), keep_bronze=True)
                .select(*STORED_ORDERS.fieldNames()))
-
-    staged_winners = lake.staging(f"{name}-winners")
-    sinks.write_table_files(winners, staged_winners)
-    winners = spark.read.schema(STORED_ORDERS).parquet(staged_winners)
-    touched = sorted(r[0] for r in winners.select(DAY).union(affected_raw.select(DAY)).distinct().collect())
-    keep = (stored.where(F.col(DAY).isin(touched))
-                  .join(winners.select("order_id"), "order_id", "left_anti")
-                  .select(*STORED_ORDERS.fieldNames()))
-    rewritten = keep.unionByName(winners)
+    kept = stored_touched.join(batch_keys, "order_id", "left_anti").select(*STORED_ORDERS.fieldNames())
+    staged = lake.staging(name)
+    sinks.write_table_files(kept.unionByName(winners), staged, DAY)
+    rewritten = spark.read.schema(STORED_ORDERS).parquet(staged)
     filled = {r[0] for r in rewritten.select(DAY).distinct().collect()}
-    # Dynamic overwrite stages the new partitions and swaps them in at commit, after the
-    # stored rows it reads have been consumed.
     sinks.overwrite_partitions(rewritten, path, DAY)
     for day in touched:
         if day not in filled:
@@ -513,7 +521,8 @@ def silver_orders_catch_up(spark: SparkSession, folder: str, max_n: int = 3) ->
     """Order fact built by repeated runs of at most ``max_n`` days until none is left."""
     lake = _lake(spark, "silver-orders-catch-up")
     bronze = read_table(spark, folder, "shop_orders")
-    run_until_caught_up(lambda: load_orders(lake, bronze, max_n=max_n))
+    days = next_partitions(bronze, FIRST_MARK, None)
+    run_until_caught_up(lambda: load_orders(lake, bronze, max_n=max_n, known_days=days))
     return read_orders(lake)
 
 

@@ -187,3 +187,4 @@ SELECT flight_partition, flight_offset, state_partition, state_offset, f_icao24
     AS engineered_spatial_features
 FROM ({PAIRS})
 """
+TELEMETRY_TAP = "SELECT key, value, timestamp, partition, \"offset\" FROM state_messages"

@@ -26,7 +26,7 @@ from quayside.operators import windows as W
 from quayside.operators.dedup import keep_greatest
 from quayside.operators.joins import as_of_join, broadcast_if_small, interval_join, validity_intervals
 from quayside.operators.stream_time import prior_max
-from quayside.sources.tables import read_table
+from quayside.sources.tables import ddl_schema, read_table
 
 UNKNOWN = "Unknown"
 TOPIC_COLUMNS = ["key", "value", "timestamp", "partition", "offset"]
@@ -260,7 +260,7 @@ def velocity_sliding(clean: DataFrame, size_s: int = 300, grace_s: int = 60) ->
     return W.sliding_windows(kept, "key", "t_ms", size_s * 1000)
 
 
-SESSION_DECISION = T.StructType.fromDDL("partition int, offset bigint")
+SESSION_DECISION = ddl_schema("partition int, offset bigint")
 
 
 def _accept_in_arrival_order(gap_s: int):

@@ -39,7 +39,7 @@ def read_mark(spark: SparkSession, path: str) -> str:
 
 def write_mark(spark: SparkSession, path: str, mark: str) -> None:
     """Replace the checkpoint with one line holding ``mark``."""
-    spark.createDataFrame([(mark,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.range(1).select(F.lit(mark).alias("value")).write.mode("overwrite").text(path)
 
 
 def next_partitions(bronze: DataFrame, mark: str, max_n: int | None, column: str = "prcs_d") -> list[dt.date]:

@@ -72,3 +72,19 @@ def write_csv_strings(df: DataFrame, path: str) -> None:
     (df.select([F.col(c).cast("string").alias(c) for c in df.columns])
        .write.mode("overwrite").option("header", True).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+    "date": T.DateType(), "timestamp": T.TimestampType(), "boolean": T.BooleanType(),
+}
+
+
+def ddl_schema(ddl: str) -> T.StructType:
+    """A flat schema from ``"name type, ..."`` text of simple types, built without a running
+    session so that modules can declare their schemas at import."""
+    fields = []
+    for part in [p.strip() for p in ddl.split(",") if p.strip()]:
+        name, type_name = part.split(None, 1)
+        fields.append(T.StructField(name, _SIMPLE_TYPES[type_name.strip().lower()], True))
+    return T.StructType(fields)

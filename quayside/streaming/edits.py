@@ -26,8 +26,9 @@ from quayside.operators.dedup import keep_greatest
 from quayside.plans import edits as E
 from quayside.sources import sinks
 from quayside.streaming.topics import read_files, start_batches, start_sink
+from quayside.sources.tables import ddl_schema
 
-EVENT_SCHEMA = T.StructType.fromDDL(
+EVENT_SCHEMA = ddl_schema(
     "message_id string, event_time timestamp, publish_time timestamp, type string, log_type string, "
     "server_name string, title string, title_url string, bot boolean, rev_id bigint")
 
@@ -56,10 +57,10 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-PARTIAL_SCHEMA = T.StructType.fromDDL("entity string, window_start timestamp, window_end timestamp, "
+PARTIAL_SCHEMA = ddl_schema("entity string, window_start timestamp, window_end timestamp, "
                                       "edit_count bigint, batch_id bigint")
-WATERMARK_SCHEMA = T.StructType.fromDDL("watermark_time timestamp, batch_id bigint")
-RESULT_SCHEMA = T.StructType.fromDDL("entity string, window_start timestamp, window_end timestamp, "
+WATERMARK_SCHEMA = ddl_schema("watermark_time timestamp, batch_id bigint")
+RESULT_SCHEMA = ddl_schema("entity string, window_start timestamp, window_end timestamp, "
                                      "edit_count bigint, processing_time timestamp, batch_id bigint")
 
 
