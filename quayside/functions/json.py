@@ -63,3 +63,15 @@ def string_field(v: Column | str, path: str) -> Column:
 def text_field(v: Column | str, path: str) -> Column:
     """The value at ``path`` as text (numbers and booleans rendered), null when absent or JSON null."""
     return F.try_variant_get(_col(v), path, "string")
+
+
+def with_parsed(df, text: str, alias: str = "_v", keep: list[str] | None = None):
+    """``df`` with ``text`` parsed once into the variant column ``alias``.
+
+    The parse sits in a one-element ``explode``: filters that test the parsed value cannot
+    be pushed below a generator, so the optimizer never copies the parse into each
+    condition that reads it (a plain projection would be inlined into the filter, once per
+    reference).
+    """
+    columns = keep if keep is not None else [c for c in df.columns if c != text]
+    return df.select(*columns, F.explode(F.array(parse_json(text))).alias(alias))

@@ -72,10 +72,14 @@ def clean_state_vectors(raw: DataFrame, keep_timestamp: bool = False) -> DataFra
     gives ``UNKNOWN``), velocity null gives 0.0, last contact drops its fraction, and the
     emitter category code becomes its label.
     """
-    parsed = raw.select(*[c for c in TOPIC_COLUMNS if c != "value"], J.parse_json("value").alias("_v"))
-    kinds = parsed.select("*", J.array_length("_v").alias("_n"),
-                          *[J.json_kind("_v", f"$[{i}]").alias(f"_k{i}") for i in STATE_SLOTS])
-    ok = F.col("_n") >= MIN_STATE_SLOTS
+    parsed = J.with_parsed(raw, "value", "_v", [c for c in TOPIC_COLUMNS if c != "value"])
+    # The slot types are computed once per record, behind a second generator for the
+    # same reason as the parse (the filter below reads each of them several times).
+    slot_kinds = F.struct(F.col("_v"), *[J.json_kind("_v", f"$[{i}]").alias(f"_k{i}") for i in STATE_SLOTS])
+    kinds = parsed.select(*[c for c in TOPIC_COLUMNS if c != "value"], F.inline(F.array(slot_kinds)))
+    # Path $[13] exists only in an array of at least 14 elements (an object or a scalar has
+    # no index paths), so this one test covers "is an array" and "is long enough".
+    ok = F.col(f"_k{MIN_STATE_SLOTS - 1}").isNotNull()
     for i, (_, json_type, nullable) in STATE_SLOTS.items():
         kind = F.col(f"_k{i}")
         is_null = kind.isNull() | (kind == "VOID")
@@ -332,7 +336,7 @@ def validate_flights(raw: DataFrame) -> DataFrame:
     32-bit integers (a number written as text is invalid), and whose airports and callsign
     are strings, null or absent; unknown fields are ignored. Valid rows carry the typed
     fields as sent; rejected rows have ``valid`` false and null fields."""
-    parsed = raw.select("partition", "offset", "key", "timestamp", "value", J.parse_json("value").alias("_v"))
+    parsed = J.with_parsed(raw, "value", "_v", ["partition", "offset", "key", "timestamp", "value"])
     v = F.col("_v")
     ok = J.is_object(v) & (J.json_kind(v, "$.icao24") == "STRING")
     ok = ok & (F.length(F.variant_get(v, "$.icao24", "string")) > 0)
