@@ -324,8 +324,9 @@ def load_orders(lake: Lakehouse, bronze: DataFrame, max_n: int | None = None,
     1. finds the partitions holding stored rows of incoming orders with a scan of just the
        ``order_id`` and ``prcs_d`` columns (a semi join against the batch keys);
     2. reads only those partitions and the batch's own days (partition pruning), ranks
-       stored and incoming rows together, and stages the rewritten partitions;
-    3. swaps the staged partitions in by partition overwrite and clears any partition left
+       stored and incoming rows together and stages the winners (one row per incoming
+       order, which cuts the lineage the rewrite and the bookkeeping share);
+    3. rewrites the touched partitions by partition overwrite and clears any partition left
        without rows; the mark moves last.
 
     Replaying a batch after a crash yields the same table. ``known_days`` (the bronze day
@@ -352,14 +353,21 @@ def load_orders(lake: Lakehouse, bronze: DataFrame, max_n: int | None = None,
     raw_row = F.struct(*[F.col(c) for c in BRONZE_ORDERS.fieldNames()]).alias("bronze")
     winners = (clean_orders(winners_raw.select("*", raw_row), keep_bronze=True)
                .select(*STORED_ORDERS.fieldNames()))
+    staged = lake.staging(f"{name}-winners")
+    sinks.write_table_files(winners, staged)
+    winners = spark.read.schema(STORED_ORDERS).parquet(staged)
+    winner_days = {r[0] for r in winners.select(DAY).distinct().collect()}
     kept = stored_touched.join(batch_keys, "order_id", "left_anti").select(*STORED_ORDERS.fieldNames())
-    staged = lake.staging(name)
-    sinks.write_table_files(kept.unionByName(winners), staged, DAY)
-    rewritten = spark.read.schema(STORED_ORDERS).parquet(staged)
-    filled = {r[0] for r in rewritten.select(DAY).distinct().collect()}
-    sinks.overwrite_partitions(rewritten, path, DAY)
-    for day in touched:
-        if day not in filled:
+    # A partition that held a replaced row and receives no winner may end up empty; partition
+    # overwrite cannot express "no rows", so such partitions are cleared explicitly.
+    maybe_empty = [d for d in touched if d not in winner_days]
+    still_held = ({r[0] for r in kept.where(F.col(DAY).isin(maybe_empty)).select(DAY).distinct().collect()}
+                  if maybe_empty else set())
+    # Dynamic overwrite stages the new partitions and swaps them in at commit, after the
+    # stored rows it reads have been consumed.
+    sinks.overwrite_partitions(kept.unionByName(winners), path, DAY)
+    for day in maybe_empty:
+        if day not in still_held:
             sinks.clear_partition(spark, path, DAY, day, STORED_ORDERS)
     lake.set_mark(name, new_mark(days, mark))
     return days
