@@ -345,8 +345,9 @@ def load_orders(lake: Lakehouse, bronze: DataFrame, max_n: int | None = None,
     batch = scan_partitions(bronze, days).where(F.col(DAY).isNotNull()).select(*BRONZE_ORDERS.fieldNames())
     batch_keys = batch.select("order_id").distinct()
     stored = lake.read_fact(name, STORED_ORDERS)
-    held = stored.select("order_id", DAY).join(batch_keys, "order_id", "left_semi").select(DAY).distinct()
-    touched = sorted(set(days) | {r[0] for r in held.collect()})
+    held = {r[0] for r in stored.select("order_id", DAY).join(batch_keys, "order_id", "left_semi")
+                                 .select(DAY).distinct().collect()}
+    touched = sorted(set(days) | held)
     stored_touched = stored.where(F.col(DAY).isin(touched))
     affected = stored_touched.join(batch_keys, "order_id", "left_semi").select(F.col("bronze.*"))
     winners_raw = keep_greatest(batch.unionByName(affected), ["order_id"], order_ranking(batch))
@@ -358,9 +359,9 @@ def load_orders(lake: Lakehouse, bronze: DataFrame, max_n: int | None = None,
     winners = spark.read.schema(STORED_ORDERS).parquet(staged)
     winner_days = {r[0] for r in winners.select(DAY).distinct().collect()}
     kept = stored_touched.join(batch_keys, "order_id", "left_anti").select(*STORED_ORDERS.fieldNames())
-    # A partition that held a replaced row and receives no winner may end up empty; partition
-    # overwrite cannot express "no rows", so such partitions are cleared explicitly.
-    maybe_empty = [d for d in touched if d not in winner_days]
+    # A stored partition that held a replaced row and receives no winner may end up empty;
+    # partition overwrite cannot express "no rows", so such partitions are cleared explicitly.
+    maybe_empty = sorted(d for d in held if d not in winner_days)
     still_held = ({r[0] for r in kept.where(F.col(DAY).isin(maybe_empty)).select(DAY).distinct().collect()}
                   if maybe_empty else set())
     # Dynamic overwrite stages the new partitions and swaps them in at commit, after the
