@@ -54,19 +54,23 @@ def live_rows(state: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 
 
 def relative_state(changes: DataFrame, key: str, seq: str, op: str, value: str, delta: str,
-                   carry: Sequence[str], stamp: str) -> DataFrame:
+                   carry: Sequence[str], stamp: str, base_updates: str | None = None) -> DataFrame:
     """Current values when updates are relative: per key the lifetime opened by its last
     INSERT, if no DELETE follows it, with ``value`` = the insert's value plus every later
     update's ``delta`` (exact decimal sum), the number of applied updates, the insert's
     ``carry`` columns and the ``stamp`` of the lifetime's latest change.
 
     Two aggregations joined on the key: the lifetime bounds per key, then the updates
-    inside the lifetime. Both aggregate partially before their shuffles.
+    inside the lifetime. Both aggregate partially before their shuffles. ``base_updates``
+    names a column of INSERT rows holding updates already applied before it (a folded
+    state fed back as its opening insert).
     """
     bounds = changes.groupBy(key).agg(
         F.max(F.when(F.col(op) == "INSERT", F.col(seq))).alias("_ins_seq"),
         F.max(F.when(F.col(op) == "DELETE", F.col(seq))).alias("_del_seq"),
-        F.max_by(F.struct(F.col(value).alias("_v"), *[F.col(c) for c in carry]),
+        F.max_by(F.struct(F.col(value).alias("_v"),
+                          (F.col(base_updates) if base_updates else F.lit(0)).cast("bigint").alias("_base"),
+                          *[F.col(c) for c in carry]),
                  F.when(F.col(op) == "INSERT", F.col(seq))).alias("_insert"),
         F.max_by(F.col(stamp), F.col(seq)).alias("_last_stamp"),
     )
@@ -80,7 +84,8 @@ def relative_state(changes: DataFrame, key: str, seq: str, op: str, value: str,
     return (live.join(updates, key, "left")
                 .select(key, *[F.col(f"_insert.{c}").alias(c) for c in carry],
                         (F.col("_insert._v") + F.coalesce(F.col("_delta_sum"), F.lit(0))).cast(value_type).alias(value),
-                        F.coalesce(F.col("_updates"), F.lit(0)).cast("bigint").alias("updates"),
+                        (F.coalesce(F.col("_updates"), F.lit(0)) + F.coalesce(F.col("_insert._base"), F.lit(0)))
+                        .cast("bigint").alias("updates"),
                         F.col("_last_stamp").alias(stamp)))
 
 

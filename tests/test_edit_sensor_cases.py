@@ -126,3 +126,23 @@ def test_current_state_folds_in_batches(spark):
     split = changes.live_rows(state, "sensor_id", sensors.VALUES)
     cols = ["sensor_id", "temperature", "last_seq"]
     assert oracle.rows_of_spark(split, cols) == oracle.rows_of_spark(sensors.current_state(feed), cols)
+
+
+def test_sensor_stream_with_replays_equals_batch(spark):
+    from quayside.streaming import sensors as stream_sensors
+    feed = read_table(spark, data_dir("sf0.001"), "sensor_changes")
+    root = tempfile.mkdtemp(prefix="sensors-", dir="/tmp")
+    source = os.path.join(root, "changes")
+    hi = feed.agg(F.max("seq")).collect()[0][0]
+    cuts = [0, hi // 3, 2 * hi // 3, hi + 1]
+    for lo, up in zip(cuts, cuts[1:]):
+        feed.where((F.col("seq") >= lo) & (F.col("seq") < up)).coalesce(1).write.mode("append").parquet(source)
+    # a replayed slice arriving after later changes
+    feed.where(F.col("seq") < cuts[1]).coalesce(1).write.mode("append").parquet(source)
+    stream_sensors.run_sensor_state(spark, source, os.path.join(root, "job"), max_files_per_trigger=1)
+    cols = ["sensor_id", "temperature", "last_updated"]
+    got = stream_sensors.current_sensors(spark, os.path.join(root, "job"))
+    assert oracle.rows_of_spark(got, cols) == oracle.rows_of_spark(sensors.current_state(feed), cols)
+    got_delta = stream_sensors.delta_sensors(spark, os.path.join(root, "job"))
+    dcols = ["sensor_id", "device_type", "temperature", "updates", "last_updated"]
+    assert oracle.rows_of_spark(got_delta, dcols) == oracle.rows_of_spark(sensors.delta_state(feed), dcols)
