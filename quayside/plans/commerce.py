@@ -29,6 +29,7 @@ from quayside.functions.codes import status_rank
 from quayside.functions.text import lower_trimmed, title_trimmed, trim_spaces, upper_trimmed
 from quayside.functions.time import date_of, month_start, parse_timestamp
 from quayside.operators.dedup import asc, keep_greatest, keep_least
+from quayside.operators.schema import conform_schema
 from quayside.operators.upsert import merge_listed_columns
 from quayside.plans.lakehouse import Lakehouse
 from quayside.sources import sinks
@@ -276,7 +277,7 @@ def load_type1_dimension(lake: Lakehouse, name: str, bronze: DataFrame, schema:
     days = next_partitions(bronze, mark, max_n)
     if not days:
         return []
-    source = latest_per_key(clean(scan_partitions(bronze, days)), key).select(*schema.fieldNames())
+    source = conform_schema(latest_per_key(clean(scan_partitions(bronze, days)), key), schema)
     merged = merge_listed_columns(source, spark.table(table), [key], update_columns)
     lake.replace(name, merged)
     lake.set_mark(name, new_mark(days, mark))
@@ -290,7 +291,7 @@ def load_reference_dimension(lake: Lakehouse, name: str, bronze: DataFrame, sche
     new location before the catalog switches to it."""
     lake.ensure_table(name, schema)
     rows = keep_least(clean(newest_snapshot(bronze)), [key], [c for c in schema.fieldNames() if c != key])
-    lake.replace(name, rows.select(*schema.fieldNames()))
+    lake.replace(name, conform_schema(rows, schema))
 
 
 def load_fact_days(lake: Lakehouse, name: str, bronze: DataFrame, clean,
@@ -301,7 +302,8 @@ def load_fact_days(lake: Lakehouse, name: str, bronze: DataFrame, clean,
     days = next_partitions(bronze, mark, max_n)
     if not days:
         return []
-    sinks.overwrite_partitions(clean(scan_partitions(bronze, days)), lake.fact_path(name), "event_d")
+    out = clean(scan_partitions(bronze, days))
+    sinks.overwrite_partitions(out, lake.fact_path(name), "event_d")
     lake.set_mark(name, new_mark(days, mark))
     return days
 

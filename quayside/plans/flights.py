@@ -64,13 +64,15 @@ def _kind_ok(kind: Column, json_type: str) -> Column:
 # Cleaning
 # --------------------------------------------------------------------------------------
 
-def clean_state_vectors(raw: DataFrame, keep_timestamp: bool = False) -> DataFrame:
+def clean_state_vectors(raw: DataFrame, keep_timestamp: bool = False, contract_defaults: bool = False) -> DataFrame:
     """Typed state vectors from raw position arrays; unusable records are dropped.
 
     Dropped: not a JSON array, fewer than 14 slots, a read slot of the wrong JSON type, or
     a null in a required slot. Callsign is trimmed of spaces, tabs and line breaks (null
     gives ``UNKNOWN``), velocity null gives 0.0, last contact drops its fraction, and the
-    emitter category code becomes its label.
+    emitter category code becomes its label. With ``contract_defaults`` a null vertical
+    rate or altitude takes the clean contract's default (0.0, -1.0) instead of dropping
+    the record.
     """
     parsed = J.with_parsed(raw, "value", "_v", [c for c in TOPIC_COLUMNS if c != "value"])
     # The slot types are computed once per record, behind a second generator for the
@@ -80,11 +82,12 @@ def clean_state_vectors(raw: DataFrame, keep_timestamp: bool = False) -> DataFra
     # Path $[13] exists only in an array of at least 14 elements (an object or a scalar has
     # no index paths), so this one test covers "is an array" and "is long enough".
     ok = F.col(f"_k{MIN_STATE_SLOTS - 1}").isNotNull()
+    defaulted = {11: 0.0, 13: -1.0} if contract_defaults else {}
     for i, (_, json_type, nullable) in STATE_SLOTS.items():
         kind = F.col(f"_k{i}")
         is_null = kind.isNull() | (kind == "VOID")
         ok = ok & (is_null | _kind_ok(kind, json_type))
-        if not nullable:
+        if not nullable and i not in defaulted:
             ok = ok & ~is_null
     v = F.col("_v")
     kept = kinds.where(F.coalesce(ok, F.lit(False)))
@@ -103,8 +106,8 @@ def clean_state_vectors(raw: DataFrame, keep_timestamp: bool = False) -> DataFra
         number(4).cast("bigint").alias("last_contact"),
         number(5).alias("longitude"),
         number(6).alias("latitude"),
-        number(11).alias("vertical_rate"),
-        number(13).alias("geo_altitude"),
+        F.coalesce(number(11), F.lit(defaulted.get(11))).alias("vertical_rate"),
+        F.coalesce(number(13), F.lit(defaulted.get(13))).alias("geo_altitude"),
         F.coalesce(number(9), F.lit(0.0)).alias("velocity"),
         F.variant_get(v, "$[8]", "boolean").alias("on_ground"),
         category.alias("category"),
@@ -136,6 +139,16 @@ def explode_state_responses(raw: DataFrame) -> DataFrame:
                            F.to_json("_a").alias("value"))
 
 
+def explode_flight_responses(raw: DataFrame) -> DataFrame:
+    """Split landed flight-poll responses (a JSON array of flight objects) into one record
+    per flight with a non-empty ``icao24``, keyed by it; the value is the flight as JSON."""
+    flights_ = raw.select("partition", "offset", "timestamp",
+                          F.posexplode(F.try_variant_get(J.parse_json("value"), "$", "array<variant>")).alias("index", "_f"))
+    keyed = flights_.select("partition", "offset", "index", "timestamp",
+                            J.string_field("_f", "$.icao24").alias("key"), F.to_json("_f").alias("value"))
+    return keyed.where(F.col("key").isNotNull() & (F.length("key") > 0))
+
+
 # --------------------------------------------------------------------------------------
 # Registry
 # --------------------------------------------------------------------------------------

@@ -48,6 +48,12 @@ def append_partitions(df: DataFrame, path: str, column: str) -> None:
     clustered(df, column).write.mode("append").partitionBy(column).parquet(path)
 
 
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Unpartitioned Parquet write with any save mode. Overwriting a folder that ``df``
+    itself reads destroys it; write elsewhere and switch instead (``replace_table``)."""
+    df.write.mode(mode).parquet(path)
+
+
 def write_table_files(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a frame as a new Parquet folder (fails if the folder exists)."""
     writer = clustered(df, partition_by).write.mode("errorifexists")

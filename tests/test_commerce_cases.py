@@ -205,3 +205,13 @@ def test_orders_catch_up_equals_full_load(spark, n):
     assert oracle.rows_of_spark(commerce.read_orders(lake), cols) == oracle.rows_of_spark(expected, cols)
     assert lake.mark("orders") == max(days).isoformat()
     assert full.count() > 0
+
+
+def test_conform_schema_casts_fills_drops_and_orders(spark):
+    from quayside.operators.schema import conform_schema, rename_columns
+    from quayside.sources.tables import ddl_schema
+    df = spark.createDataFrame([("7", "x", "extra", "bad")], "b string, a string, z string, c string")
+    df = rename_columns(df, {"z": "zz", "missing": "nothing"})
+    out = conform_schema(df, ddl_schema("a string, b int, c int, d date"))
+    assert out.columns == ["a", "b", "c", "d"]
+    assert out.collect()[0].asDict() == {"a": "x", "b": 7, "c": None, "d": None}

@@ -219,3 +219,17 @@ def test_prepare_registry_round_trip(spark, tmp_path):
     prepared = flights.prepare_registry(read_csv_strings(spark, path, df.columns)).orderBy("icao24").collect()
     assert [(r.icao24, r.manufacturer, r.model, r.airline) for r in prepared] == [
         ("abc123", "Maker", "M1", "Air, Line"), ("def456", None, None, "Solo")]
+
+
+def test_contract_defaults_keep_records(spark):
+    values = [state(vrate=None), state(alt=None)]
+    assert flights.clean_state_vectors(topic(spark, values)).count() == 0
+    rows = flights.clean_state_vectors(topic(spark, values), contract_defaults=True).orderBy("offset").collect()
+    assert [(r.vertical_rate, r.geo_altitude) for r in rows] == [(0.0, 9000.0), (-2.5, -1.0)]
+
+
+def test_explode_flight_responses(spark):
+    body = json.dumps([{"icao24": "a1", "firstSeen": 1}, {"icao24": "", "firstSeen": 2}, {"firstSeen": 3},
+                       {"icao24": "b2"}])
+    out = flights.explode_flight_responses(spark.createDataFrame([(None, body, T0, 0, 0), (None, "x", T0, 0, 1)], TOPIC))
+    assert [r.key for r in out.orderBy("index").collect()] == ["a1", "b2"]
