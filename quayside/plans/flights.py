@@ -278,26 +278,34 @@ def velocity_sliding(clean: DataFrame, size_s: int = 300, grace_s: int = 60) ->
 
 
 SESSION_DECISION = ddl_schema("partition int, offset bigint")
+SESSION_INPUT = ddl_schema("key string, kind string, partition int, offset bigint, a bigint, b bigint")
 
 
-def _accept_in_arrival_order(gap_s: int):
+def _decide_late_records(gap_s: int):
+    """Per key: late records (``kind`` c, time ``a``, stream time ``b``) in arrival order,
+    against the sessions of on-time records (``kind`` o, ``[a, b]``). A late record is kept
+    when it reaches the session holding the stream time, whose start moves down as kept late
+    records bridge towards lower sessions."""
     def decide(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["partition", "offset"])
-        accepted: list[int] = []
-        keep = []
-        for part, off, t, s, candidate in pdf[["partition", "offset", "t", "s", "candidate"]].itertuples(index=False):
-            if not candidate:
-                accepted.append(int(t))
+        spans = [(int(a), int(b)) for a, b in pdf.loc[pdf["kind"] == "o", ["a", "b"]].itertuples(index=False)]
+        late = pdf[pdf["kind"] == "c"].sort_values(["partition", "offset"])
+        kept = []
+        points: list[tuple[int, int]] = []
+        for part, off, t, s in late[["partition", "offset", "a", "b"]].itertuples(index=False):
+            top = [a for a, b in spans if a <= s <= b]
+            if not top:
                 continue
-            times = sorted(accepted + [int(t)])
-            i = times.index(int(t))
-            hi = i
-            while hi + 1 < len(times) and times[hi + 1] - times[hi] <= gap_s:
-                hi += 1
-            if times[hi] >= s:
-                accepted.append(int(t))
-                keep.append((part, off))
-        return pd.DataFrame(keep, columns=["partition", "offset"])
+            low = min(top)
+            moved = True
+            while moved:
+                moved = False
+                for a, b in spans + points:
+                    if b >= low - gap_s and a < low:
+                        low, moved = a, True
+            if t >= low - gap_s:
+                points.append((int(t), int(t)))
+                kept.append((part, off))
+        return pd.DataFrame(kept, columns=["partition", "offset"])
     return decide
 
 
@@ -305,13 +313,13 @@ def velocity_sessions(clean: DataFrame, gap_s: int = 600) -> DataFrame:
     """Velocity statistics per aircraft session (records at most ``gap_s`` apart), with no
     grace for late records.
 
-    A record at or after the stream time it arrived under is always kept. A late record can
-    only be kept by joining a session that reaches the stream time, so that session must
-    hold the record that set the stream time, which is then an earlier record of the same
-    key: records whose key's own earlier maximum is below the stream time are dropped in
-    the JVM. The few remaining ones depend on which earlier late records were kept; they
-    are decided in arrival order per key in Python, over only the keys that have such
-    records and only their kept-or-undecided rows.
+    A record at or after the stream time it arrived under is always kept, and such records
+    arrive in time order, so their sessions are ordinary gap sessions (built in bounded
+    time slices, see ``windows.sessions``). A late record can only be kept by joining the
+    session that holds the stream time, so that session must contain an earlier record of
+    the same key at exactly the stream time; every other late record is dropped in the JVM.
+    The remaining late records are decided in arrival order per key in Python, from the
+    late records and the on-time session bounds near them - session summaries, not records.
     """
     timed = timed_states(clean)
     timed = prior_max(timed, "last_contact", ["partition", "offset"], ["key"], out="key_before")
@@ -321,13 +329,19 @@ def velocity_sessions(clean: DataFrame, gap_s: int = 600) -> DataFrame:
     base = timed.select("key", "partition", "offset", "velocity", F.col("last_contact").alias("t"),
                         s.alias("s"), on_time.alias("on_time"), undecided.alias("candidate"))
     kept = base.where("on_time")
-    keys = base.where("candidate").select("key").distinct()
-    to_decide = base.where("on_time OR candidate").join(keys, "key", "left_semi")
-    decided = (to_decide.select("key", "partition", "offset", "t", "s", "candidate")
-                        .groupBy("key").applyInPandas(_accept_in_arrival_order(gap_s), SESSION_DECISION))
-    rescued = base.where("candidate").join(decided, ["partition", "offset"], "left_semi")
-    accepted = kept.unionByName(rescued)
-    return W.sessions(accepted, "key", "t", gap_s)
+    late = base.where("candidate")
+    bounds = (W.sessions(kept, "key", "t", gap_s)
+               .select("key", F.unix_seconds("session_start").alias("a"), F.unix_seconds("session_end").alias("b")))
+    reach = late.groupBy("key").agg(F.min("t").alias("_lo"), F.max("s").alias("_hi"))
+    near = (bounds.join(reach, "key")
+                  .where((F.col("b") >= F.col("_lo") - gap_s) & (F.col("a") <= F.col("_hi"))))
+    rows = (late.select("key", F.lit("c").alias("kind"), "partition", "offset", F.col("t").alias("a"),
+                        F.col("s").alias("b"))
+                .unionByName(near.select("key", F.lit("o").alias("kind"), F.lit(None).cast("int").alias("partition"),
+                                         F.lit(None).cast("bigint").alias("offset"), "a", "b")))
+    decided = rows.groupBy("key").applyInPandas(_decide_late_records(gap_s), SESSION_DECISION)
+    rescued = late.join(decided, ["partition", "offset"], "left_semi")
+    return W.sessions(kept.unionByName(rescued), "key", "t", gap_s)
 
 
 # --------------------------------------------------------------------------------------

@@ -233,3 +233,15 @@ def test_explode_flight_responses(spark):
                        {"icao24": "b2"}])
     out = flights.explode_flight_responses(spark.createDataFrame([(None, body, T0, 0, 0), (None, "x", T0, 0, 1)], TOPIC))
     assert [r.key for r in out.orderBy("index").collect()] == ["a1", "b2"]
+
+
+def test_late_records_join_the_session_holding_stream_time(spark):
+    # made-up arrival sequence: one aircraft, then late reports chaining downwards
+    times = [1000, 500, -50, -700, 1500, 1200]
+    values = [state(contact=t, velocity=float(i)) for i, t in enumerate(times)]
+    clean = flights.clean_state_vectors(topic(spark, values))
+    got = stats(flights.velocity_sessions(clean).collect(), "session_start")
+    rows = [(0, i, "abc123", t, float(i)) for i, t in enumerate(times)]
+    expected = sequential_sessions(rows)
+    assert [(s, n) for s, n, _ in got] == [(e[1], e[3]) for e in expected]
+    assert [(s, n) for s, n, _ in got] == [(-50, 5)]
