@@ -26,6 +26,7 @@ from quayside.operators import windows as W
 from quayside.operators.dedup import keep_greatest
 from quayside.operators.joins import as_of_join, broadcast_if_small, interval_join, validity_intervals
 from quayside.operators.stream_time import prior_max
+from quayside.sources.storage import checkpoint_root
 from quayside.sources.tables import ddl_schema, read_table
 
 UNKNOWN = "Unknown"
@@ -323,6 +324,11 @@ def velocity_sessions(clean: DataFrame, gap_s: int = 600) -> DataFrame:
     """
     timed = timed_states(clean)
     timed = prior_max(timed, "last_contact", ["partition", "offset"], ["key"], out="key_before")
+    # Both stream times feed three branches below; a reliable checkpoint (in the session's
+    # checkpoint folder) computes the parse and the two running maxima once.
+    checkpoint_root(clean.sparkSession)
+    timed = timed.select("key", "partition", "offset", "velocity", "last_contact", "stream_time",
+                         "key_before").checkpoint()
     s = F.unix_seconds("stream_time")
     on_time = F.col("stream_time").isNull() | (F.col("last_contact") >= s)
     undecided = ~on_time & (F.col("key_before") == s)
