@@ -16,7 +16,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside.functions import json as J
 from quayside.functions.codes import NO_CATEGORY_LABEL, category_label

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 from conftest import data_dir
-from quayside.plans import bronze, edits, flights
+from quayside.plans import edits, flights
 from quayside.sources.tables import read_table
 from quayside.streaming import flights as stream_flights
 
