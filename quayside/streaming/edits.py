@@ -58,7 +58,7 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 PARTIAL_SCHEMA = ddl_schema("entity string, window_start timestamp, window_end timestamp, "
-                                      "edit_count bigint, batch_id bigint")
+                             "edit_count bigint, window_date date, batch_id bigint")
 WATERMARK_SCHEMA = ddl_schema("watermark_time timestamp, batch_id bigint")
 RESULT_SCHEMA = ddl_schema("entity string, window_start timestamp, window_end timestamp, "
                                      "edit_count bigint, processing_time timestamp, batch_id bigint")
@@ -87,13 +87,22 @@ class BranchWriter:
         counted = E.windowed(E.with_watermark(events, carried), b.size_s, b.hop_s, b.lateness_s)
         partial = (counted.groupBy(F.col(b.entity).alias("entity"), "window_start", "window_end")
                           .agg(F.count(F.lit(1)).alias("edit_count"))
+                          .withColumn("window_date", F.to_date("window_start"))
                           .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        sinks.overwrite_partitions(partial, f"{self.root}/partials", "batch_id")
+        staged = f"{self.root}/staging/batch_id={batch_id}"
+        partial.write.mode("overwrite").parquet(staged)
+        partial = spark.read.parquet(staged)
+        dates = [r[0] for r in partial.select("window_date").distinct().collect()]
+        # Partials are stored by window day and batch: a replayed batch replaces exactly its
+        # own files, and the totals below read only the days of windows this batch touched.
+        (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("window_date", "batch_id").parquet(f"{self.root}/partials"))
         mark = events.agg(F.max("event_time")).collect()[0][0]
         marks = spark.createDataFrame([(mark, batch_id)], WATERMARK_SCHEMA)
         sinks.overwrite_partitions(marks, f"{self.root}/watermarks", "batch_id")
-        partials = spark.read.schema(PARTIAL_SCHEMA).parquet(f"{self.root}/partials")
-        touched = partials.where(F.col("batch_id") == batch_id).select("entity", "window_start")
+        partials = (spark.read.schema(PARTIAL_SCHEMA).parquet(f"{self.root}/partials")
+                         .where(F.col("window_date").isin(dates)))
+        touched = partial.select("entity", "window_start")
         totals = (partials.where(F.col("batch_id") <= batch_id)
                           .join(touched, ["entity", "window_start"], "left_semi")
                           .groupBy("entity", "window_start", "window_end")
