@@ -8,8 +8,10 @@ Both folds keep per-key state that makes replays harmless:
 * relative (delta) state keeps the last applied sequence number; changes at or below it are
   ignored, so a replayed update is never added twice.
 
-Every batch writes the complete new state under its batch id and the current state is the
-newest batch's, so a batch replayed after a restart replaces its own earlier attempt.
+The state table is split into hash buckets of the key. A batch reads and rewrites only the
+buckets its keys fall in (copy-on-write per bucket), stored under its batch id; a small log
+of (bucket, batch id) says which version of each bucket is current. A batch replayed after
+a restart reads the versions before it and replaces its own earlier attempt.
 """
 
 from __future__ import annotations
@@ -20,37 +22,77 @@ from pyspark.sql.utils import AnalysisException
 
 from quayside.operators import changes as C
 from quayside.plans import sensors as S
-from quayside.sources import sinks
 from quayside.streaming.topics import read_files, start_batches
 
 KEY = "sensor_id"
 
 
-def _latest_state(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        states = spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+STATE_BUCKETS = 64
+
+
+class BucketedState:
+    """A keyed state table stored as (bucket, batch_id) partitions plus a version log."""
+
+    def __init__(self, root: str, buckets: int = STATE_BUCKETS):
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
+
+    def _log(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{self.root}/log")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
+    def read(self, spark: SparkSession, before: int, buckets: list[int] | None = None) -> DataFrame | None:
+        """The current rows of ``buckets`` (all when None) as of the batches before ``before``."""
+        log = self._log(spark)
+        if log is None:
+            return None
+        log = log.where(F.col("batch_id") < before)
+        if buckets is not None:
+            log = log.where(F.col("bucket").isin(buckets))
+        current = log.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()
+        if not current:
             return None
-        raise
-    ids = [r[0] for r in states.where(F.col("batch_id") < before).agg(F.max("batch_id")).collect()]
-    if ids[0] is None:
-        return None
-    return states.where(F.col("batch_id") == ids[0]).drop("batch_id")
+        cond = None
+        for row in current:
+            one = (F.col("bucket") == row["bucket"]) & (F.col("batch_id") == row["batch_id"])
+            cond = one if cond is None else cond | one
+        return spark.read.parquet(f"{self.root}/state").where(cond).drop("bucket", "batch_id")
+
+    def write(self, spark: SparkSession, rows: DataFrame, batch_id: int, buckets: list[int]) -> None:
+        """Store the new contents of ``buckets`` as of ``batch_id``, then log them."""
+        out = rows.withColumn("bucket", self.bucket()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id").parquet(f"{self.root}/state"))
+        log = spark.createDataFrame([(b, batch_id) for b in buckets], "bucket int, batch_id bigint")
+        (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(f"{self.root}/log"))
+
+    def touched(self, batch: DataFrame) -> list[int]:
+        return sorted(r[0] for r in batch.select(self.bucket()).distinct().collect())
 
 
 class FullRowFold:
     """``foreachBatch`` folding full-row changes into the stored state."""
 
     def __init__(self, path: str):
-        self.path = path
+        self.state = BucketedState(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        buckets = self.state.touched(batch)
+        if not buckets:
+            return
         folded = C.fold_full_row_changes(batch, KEY, "seq", "op", S.VALUES)
-        prior = _latest_state(spark, self.path, batch_id)
+        prior = self.state.read(spark, batch_id, buckets)
         state = folded if prior is None else C.merge_full_row_states(prior.unionByName(folded), KEY)
-        sinks.overwrite_partitions(state.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, "batch_id")
+        self.state.write(spark, state, batch_id, buckets)
 
 
 DELTA_COLUMNS = ["sensor_id", "device_type", "temperature", "op", "seq", "delta", "last_updated", "_base_updates"]
@@ -62,11 +104,14 @@ class DeltaFold:
     a stored deletion re-enters as a delete, so later updates stay ignored."""
 
     def __init__(self, path: str):
-        self.path = path
+        self.state = BucketedState(path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = _latest_state(spark, self.path, batch_id)
+        buckets = self.state.touched(batch)
+        if not buckets:
+            return
+        prior = self.state.read(spark, batch_id, buckets)
         fresh = C.distinct_changes(batch, KEY, "seq").withColumn("_base_updates", F.lit(0).cast("bigint"))
         if prior is not None:
             fresh = (fresh.join(prior.select(KEY, F.col("last_seq").alias("_applied")), KEY, "left")
@@ -77,9 +122,9 @@ class DeltaFold:
                 F.when(F.col("live"), F.col("insert_seq")).otherwise(F.col("last_seq")).alias("seq"),
                 F.lit(None).cast(batch.schema["delta"].dataType).alias("delta"),
                 "last_updated", F.col("updates").alias("_base_updates"))
-            touched = fresh.select(KEY).distinct()
-            changes = opening.join(touched, KEY, "left_semi").unionByName(fresh.select(*DELTA_COLUMNS))
-            untouched = prior.join(touched, KEY, "left_anti")
+            keys = fresh.select(KEY).distinct()
+            changes = opening.join(keys, KEY, "left_semi").unionByName(fresh.select(*DELTA_COLUMNS))
+            untouched = prior.join(keys, KEY, "left_anti")
         else:
             changes, untouched = fresh.select(*DELTA_COLUMNS), None
         bounds = changes.groupBy(KEY).agg(F.max("seq").alias("last_seq"),
@@ -91,7 +136,7 @@ class DeltaFold:
                                "insert_seq", F.coalesce("live", F.lit(False)).alias("live")))
         if untouched is not None:
             state = state.unionByName(untouched.select(*state.columns))
-        sinks.overwrite_partitions(state.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path, "batch_id")
+        self.state.write(spark, state, batch_id, buckets)
 
 
 def run_sensor_state(spark: SparkSession, changes: str, root: str, max_files_per_trigger: int | None = None,
@@ -111,11 +156,11 @@ def run_sensor_state(spark: SparkSession, changes: str, root: str, max_files_per
 
 def current_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Live sensors of the full-row state."""
-    state = _latest_state(spark, f"{root.rstrip('/')}/full_row", 1 << 62)
+    state = BucketedState(f"{root.rstrip('/')}/full_row").read(spark, 1 << 62)
     return C.live_rows(state, KEY, S.VALUES)
 
 
 def delta_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Live sensors of the relative state."""
-    state = _latest_state(spark, f"{root.rstrip('/')}/delta", 1 << 62)
+    state = BucketedState(f"{root.rstrip('/')}/delta").read(spark, 1 << 62)
     return state.where("live").select(KEY, "device_type", "temperature", "updates", "last_updated")
