@@ -16,7 +16,7 @@ a restart reads the versions before it and replaces its own earlier attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -37,7 +37,7 @@ class BucketedState:
         self.root = root.rstrip("/")
         self.buckets = buckets
 
-    def bucket(self) -> F.Column:
+    def bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
 
     def _log(self, spark: SparkSession) -> DataFrame | None:
