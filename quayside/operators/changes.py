@@ -83,7 +83,7 @@ def relative_state(changes: DataFrame, key: str, seq: str, op: str, value: str,
     value_type = changes.schema[value].dataType.simpleString()
     return (live.join(updates, key, "left")
                 .select(key, *[F.col(f"_insert.{c}").alias(c) for c in carry],
-                        (F.col("_insert._v") + F.coalesce(F.col("_delta_sum"), F.lit(0))).cast(value_type).alias(value),
+                        (F.col("_insert._v") + F.coalesce(F.col("_delta_sum"), F.lit(0))).try_cast(value_type).alias(value),
                         (F.coalesce(F.col("_updates"), F.lit(0)) + F.coalesce(F.col("_insert._base"), F.lit(0)))
                         .cast("bigint").alias("updates"),
                         F.col("_last_stamp").alias(stamp)))

@@ -215,3 +215,13 @@ def test_conform_schema_casts_fills_drops_and_orders(spark):
     out = conform_schema(df, ddl_schema("a string, b int, c int, d date"))
     assert out.columns == ["a", "b", "c", "d"]
     assert out.collect()[0].asDict() == {"a": "x", "b": 7, "c": None, "d": None}
+
+
+def test_rank_upsert_reads_only_stored_rows_of_incoming_keys(spark):
+    from quayside.operators.upsert import rank_upsert
+    schema = "id string, v int, ts timestamp"
+    stored = spark.createDataFrame([("a", 1, dt.datetime(2024, 1, 9)), ("b", 2, dt.datetime(2024, 1, 1))], schema)
+    batch = spark.createDataFrame([("a", 3, dt.datetime(2024, 1, 5)), ("c", 4, dt.datetime(2024, 1, 5))], schema)
+    winners, affected = rank_upsert(batch, stored, ["id"], lambda df: keep_greatest(df, ["id"], [F.col("ts")]))
+    assert sorted((r.id, r.v) for r in winners.collect()) == [("a", 1), ("c", 4)]
+    assert [r.id for r in affected.collect()] == ["a"]
