@@ -47,9 +47,13 @@ def next_partitions(bronze: DataFrame, mark: str, max_n: int | None, column: str
 
     Only distinct day values reach the driver: at most one per day of data.
     """
-    mark_day = dt.date.fromisoformat(mark[:10])
-    days = (bronze.where(F.col(column) > F.lit(mark_day))
-                  .select(column).distinct().orderBy(column))
+    try:
+        # A date mark compares as a date, which the scan can prune on.
+        after = F.col(column) > F.lit(dt.date.fromisoformat(mark[:10]))
+    except ValueError:
+        # Any other text compares with the partition value's text, as stored.
+        after = F.date_format(F.col(column), "yyyy-MM-dd") > F.lit(mark[:10])
+    days = bronze.where(after).select(column).distinct().orderBy(column)
     if max_n is not None:
         days = days.limit(max_n)
     return [r[0] for r in days.collect()]

@@ -225,3 +225,9 @@ def test_rank_upsert_reads_only_stored_rows_of_incoming_keys(spark):
     winners, affected = rank_upsert(batch, stored, ["id"], lambda df: keep_greatest(df, ["id"], [F.col("ts")]))
     assert sorted((r.id, r.v) for r in winners.collect()) == [("a", 1), ("c", 4)]
     assert [r.id for r in affected.collect()] == ["a"]
+
+
+def test_mark_that_is_not_a_date_compares_as_text(spark):
+    bronze = spark.createDataFrame([(dt.date(2024, 1, d), 1) for d in (1, 2)], "prcs_d date, x int")
+    assert incremental.next_partitions(bronze, "2024-01-01x", None) == [dt.date(2024, 1, 2)]
+    assert incremental.next_partitions(bronze, "2024-00-00", None) == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
