@@ -245,3 +245,20 @@ def test_late_records_join_the_session_holding_stream_time(spark):
     expected = sequential_sessions(rows)
     assert [(s, n) for s, n, _ in got] == [(e[1], e[3]) for e in expected]
     assert [(s, n) for s, n, _ in got] == [(-50, 5)]
+
+
+def test_sliding_stream_equals_batch_when_in_order(spark, tmp_path):
+    from quayside.streaming import flights as stream_flights
+    base = 1_704_067_200
+    values = [state(contact=base + t, velocity=v) for t, v in WINDOW_INPUT]
+    clean = flights.clean_state_vectors(topic(spark, values), keep_timestamp=True)
+    source = str(tmp_path / "clean")
+    clean.coalesce(1).write.parquet(source)
+    stream = spark.readStream.schema(stream_flights.CLEAN_SCHEMA).parquet(source)
+    q = (stream_flights.sliding_stream(stream).writeStream.outputMode("update").format("memory")
+         .queryName("sliding_case").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("sliding_case")
+    final = got.groupBy("key", "window_start", "window_end").agg(F.max("record_count").alias("record_count"),
+                                                                F.max("avg_velocity").alias("avg_velocity"))
+    assert stats(final.collect()) == stats(flights.velocity_sliding(clean.drop("timestamp")).collect())
