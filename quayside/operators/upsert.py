@@ -64,3 +64,10 @@ def rank_upsert(batch: DataFrame, stored: DataFrame, keys: Sequence[str],
     affected = stored.join(batch_keys, keys, "left_semi")
     winners = pick(batch.unionByName(affected.select(*batch.columns)))
     return winners, affected
+
+
+def union_with_priority(new: DataFrame, stored: DataFrame, column: str = "priority") -> DataFrame:
+    """Bag union by name with ``priority`` 1 for new rows and 2 for stored ones, so a ranking
+    can prefer the incoming row when everything else ties."""
+    return (new.withColumn(column, F.lit(1))
+               .unionByName(stored.select(*new.columns).withColumn(column, F.lit(2))))

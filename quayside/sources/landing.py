@@ -56,3 +56,25 @@ def land_snapshot(extract: DataFrame, root: str, load_ts: dt.datetime, stamp_col
                       .withColumn(DAY, F.lit(day)))
     sinks.overwrite_partitions(stamped, root, DAY)
     return day
+
+
+def ingest_snapshots(tables: dict[str, DataFrame], root: str, now: dt.datetime | None = None,
+                     stamp_column: str = "_ingested_at") -> dt.date:
+    """Land whole extracts as today's snapshot, each row stamped with the ingestion time."""
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    for name, df in tables.items():
+        land_snapshot(df, f"{root.rstrip('/')}/{name}", now, stamp_column)
+    return now.date()
+
+
+def ingest_dimensions(tables: dict[str, DataFrame], root: str, load_ts: dt.datetime) -> dt.date:
+    """Land dimension extracts under the load day, stamped with the load time."""
+    for name, df in tables.items():
+        land_snapshot(df, f"{root.rstrip('/')}/{name}", load_ts, "_created_dttm")
+    return load_ts.date()
+
+
+def ingest_facts_by_date(tables: dict[str, tuple[DataFrame, str]], root: str) -> None:
+    """Land each fact table by the day of its own timestamp-text column, one pass each."""
+    for name, (df, ts_column) in tables.items():
+        land_by_event_day(df, f"{root.rstrip('/')}/{name}", F.to_date(parse_timestamp(ts_column)))

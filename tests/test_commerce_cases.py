@@ -231,3 +231,23 @@ def test_mark_that_is_not_a_date_compares_as_text(spark):
     bronze = spark.createDataFrame([(dt.date(2024, 1, d), 1) for d in (1, 2)], "prcs_d date, x int")
     assert incremental.next_partitions(bronze, "2024-01-01x", None) == [dt.date(2024, 1, 2)]
     assert incremental.next_partitions(bronze, "2024-00-00", None) == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+
+
+def test_ingest_helpers_land_by_day_and_snapshot(spark, tmp_path):
+    root = str(tmp_path / "bronze")
+    orders = spark.createDataFrame([order_row("created", "2023-05-01 10:00:00")], commerce.BRONZE_ORDERS)
+    landing.ingest_facts_by_date({"orders": (orders, "order_purchase_timestamp")}, root)
+    assert [r.prcs_d for r in read_parquet(spark, f"{root}/orders").collect()] == [dt.date(2023, 5, 1)]
+    dims = {"customers": spark.createDataFrame([("c1", "x")], "customer_id string, city string")}
+    day = landing.ingest_dimensions(dims, root, dt.datetime(2025, 1, 5, 2, 2, 21))
+    row = read_parquet(spark, f"{root}/customers").collect()[0]
+    assert (day, row._created_dttm, row.prcs_d) == (dt.date(2025, 1, 5), dt.datetime(2025, 1, 5, 2, 2, 21), day)
+    landing.ingest_snapshots(dims, str(tmp_path / "snap"), dt.datetime(2025, 2, 1, 8, 0))
+    assert read_parquet(spark, str(tmp_path / "snap" / "customers")).collect()[0]._ingested_at == dt.datetime(2025, 2, 1, 8, 0)
+
+
+def test_union_with_priority(spark):
+    from quayside.operators.upsert import union_with_priority
+    new = spark.createDataFrame([("a", 1)], "k string, v int")
+    stored = spark.createDataFrame([(2, "a")], "v int, k string")
+    assert sorted(tuple(r) for r in union_with_priority(new, stored).collect()) == [("a", 1, 1), ("a", 2, 2)]
