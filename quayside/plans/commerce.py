@@ -359,13 +359,16 @@ def load_orders(lake: Lakehouse, bronze: DataFrame, max_n: int | None = None,
     staged = lake.staging(f"{name}-winners")
     sinks.write_table_files(winners, staged)
     winners = spark.read.schema(STORED_ORDERS).parquet(staged)
-    winner_days = {r[0] for r in winners.select(DAY).distinct().collect()}
     kept = stored_touched.join(batch_keys, "order_id", "left_anti").select(*STORED_ORDERS.fieldNames())
     # A stored partition that held a replaced row and receives no winner may end up empty;
     # partition overwrite cannot express "no rows", so such partitions are cleared explicitly.
+    # One small query returns both the winners' days and the held days that keep rows.
+    days_of = (winners.select(F.lit("w").alias("side"), DAY)
+                      .union(kept.where(F.col(DAY).isin(sorted(held))).select(F.lit("k").alias("side"), DAY))
+                      .distinct().collect())
+    winner_days = {r[1] for r in days_of if r[0] == "w"}
+    still_held = {r[1] for r in days_of if r[0] == "k"}
     maybe_empty = sorted(d for d in held if d not in winner_days)
-    still_held = ({r[0] for r in kept.where(F.col(DAY).isin(maybe_empty)).select(DAY).distinct().collect()}
-                  if maybe_empty else set())
     # Dynamic overwrite stages the new partitions and swaps them in at commit, after the
     # stored rows it reads have been consumed.
     sinks.overwrite_partitions(kept.unionByName(winners), path, DAY)
