@@ -56,6 +56,8 @@ def snapshot_days(snapshots: DataFrame, column: str = "prcs_d") -> list[dt.date]
 
 
 def drop_snapshots(spark: SparkSession, table: str, column: str, days: list[dt.date]) -> None:
-    """Drop snapshot partitions from a managed catalog table; Spark removes their files."""
-    for d in days:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = DATE'{d.isoformat()}')")
+    """Drop snapshot partitions from a managed catalog table in one statement; Spark removes
+    their files."""
+    if days:
+        specs = ", ".join(f"PARTITION ({column} = DATE'{d.isoformat()}')" for d in days)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")

@@ -103,9 +103,7 @@ def expire_snapshots(spark: SparkSession, table: str, now: dt.datetime, age: dt.
     not among the ``keep`` newest. The partition list comes from the catalog, not a scan."""
     days = [dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     expired = maintenance.expired_snapshots(days, now, age, keep)
-    if expired:
-        specs = ", ".join(f"PARTITION ({column} = DATE'{d.isoformat()}')" for d in expired)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    maintenance.drop_snapshots(spark, table, column, expired)
     return expired
 
 
