@@ -638,3 +638,14 @@ def _replace_if_new(lake: Lakehouse, name: str, bronze: DataFrame, schema: T.Str
     load_reference_dimension(lake, name, bronze, schema, clean, key)
     lake.set_mark(name, newest.isoformat())
     return [newest]
+
+
+def status_by_month(orders: DataFrame) -> DataFrame:
+    """Current orders per purchase month and status (orders without a purchase time are
+    counted under a null month)."""
+    return (orders.groupBy(month_start("purchase_timestamp").alias("month"), "status")
+                  .agg(F.count(F.lit(1)).alias("orders")))
+
+
+def order_status_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return status_by_month(rebuild_orders(read_table(spark, folder, "shop_orders")))

@@ -32,3 +32,16 @@ def sensor_current_state(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_delta_state(spark: SparkSession, folder: str) -> DataFrame:
     return delta_state(read_table(spark, folder, "sensor_changes")).select(
         "sensor_id", "device_type", F.col("temperature"), "updates", "last_updated")
+
+
+def device_summary(current: DataFrame) -> DataFrame:
+    """Live sensors per device type with their mean and range of temperature."""
+    return current.groupBy("device_type").agg(
+        F.count(F.lit(1)).alias("sensors"),
+        F.avg("temperature").cast("decimal(9,4)").alias("avg_temperature"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"))
+
+
+def sensor_device_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return device_summary(current_state(read_table(spark, folder, "sensor_changes")))

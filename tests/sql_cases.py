@@ -25,6 +25,7 @@ COMMERCE = {
     "order_totals": (commerce.order_totals_report, sql_file("order_totals")),
     "customer_id_suffix": (commerce.customer_id_suffixes, sql_file("customer_id_suffix")),
     "merge_listed_columns": (commerce.merge_listed_columns_job, sql_file("merge_listed_columns")),
+    "order_status_by_month": (commerce.order_status_by_month, sql_file("order_status_by_month")),
     "land_facts_by_event_day": (bronze.land_facts_by_event_day, sql_file("land_facts_by_event_day")),
     "land_child_facts_by_parent_day": (bronze.land_child_facts_by_parent_day, sql_file("land_child_facts_by_parent_day")),
     "land_dimension_snapshot": (bronze.land_dimension_snapshot, sql_file("land_dimension_snapshot")),
@@ -66,4 +67,5 @@ EDITS = {
 SENSORS = {
     "sensor_current_state": (sensors.sensor_current_state, sql_file("sensor_current_state")),
     "sensor_delta_state": (sensors.sensor_delta_state, sql_file("sensor_delta_state")),
+    "sensor_device_summary": (sensors.sensor_device_summary, sql_file("sensor_device_summary")),
 }
