@@ -367,28 +367,34 @@ def validate_flights(raw: DataFrame) -> DataFrame:
     ``icao24`` is a non-empty string, whose times are integers and distances and counts
     32-bit integers (a number written as text is invalid), and whose airports and callsign
     are strings, null or absent; unknown fields are ignored. Valid rows carry the typed
-    fields as sent; rejected rows have ``valid`` false and null fields."""
+    fields as sent; rejected rows have ``valid`` false, null fields and the first rule they
+    broke in ``rejected_because``."""
     parsed = J.with_parsed(raw, "value", "_v", ["partition", "offset", "key", "timestamp", "value"])
     v = F.col("_v")
-    ok = J.is_object(v) & (J.json_kind(v, "$.icao24") == "STRING")
-    ok = ok & (F.length(F.variant_get(v, "$.icao24", "string")) > 0)
+    rules = [("not a JSON object", J.is_object(v)),
+             ("icao24 is not a non-empty string", (J.json_kind(v, "$.icao24") == "STRING")
+              & (F.length(F.variant_get(v, "$.icao24", "string")) > 0))]
     for f in FLIGHT_INT64:
-        ok = ok & F.coalesce(J.json_kind(v, f"$.{f}") == "BIGINT", F.lit(False))
+        rules.append((f"{f} is not an integer", J.json_kind(v, f"$.{f}") == "BIGINT"))
     for f in FLIGHT_INT32:
         val = F.try_variant_get(v, f"$.{f}", "bigint")
-        ok = ok & F.coalesce((J.json_kind(v, f"$.{f}") == "BIGINT") & val.between(-(1 << 31), (1 << 31) - 1), F.lit(False))
+        rules.append((f"{f} is not a 32-bit integer",
+                      (J.json_kind(v, f"$.{f}") == "BIGINT") & val.between(-(1 << 31), (1 << 31) - 1)))
     for f in FLIGHT_STRINGS:
         kind = J.json_kind(v, f"$.{f}")
-        ok = ok & (kind.isNull() | kind.isin("STRING", "VOID"))
-    ok = F.coalesce(ok, F.lit(False))
+        rules.append((f"{f} is not a string", kind.isNull() | kind.isin("STRING", "VOID")))
+    reason = F.lit(None).cast("string")
+    for text, rule in reversed(rules):
+        reason = F.when(~F.coalesce(rule, F.lit(False)), F.lit(text)).otherwise(reason)
+    ok = reason.isNull()
     typed = {
         "icao24": F.variant_get(v, "$.icao24", "string"),
         **{f: F.variant_get(v, f"$.{f}", "bigint") for f in FLIGHT_INT64},
         **{f: F.variant_get(v, f"$.{f}", "string") for f in FLIGHT_STRINGS},
         **{f: F.variant_get(v, f"$.{f}", "int") for f in FLIGHT_INT32},
     }
-    checked = parsed.withColumn("valid", ok)
-    return checked.select("partition", "offset", "key", "timestamp", "value", "valid",
+    checked = parsed.withColumn("rejected_because", reason).withColumn("valid", F.col("rejected_because").isNull())
+    return checked.select("partition", "offset", "key", "timestamp", "value", "valid", "rejected_because",
                           *[F.when(F.col("valid"), typed[c]).alias(c) for c in FLIGHT_COLUMNS])
 
 

@@ -91,8 +91,14 @@ def test_flight_contract(spark):
     rows = [flight_record(offset=0), flight_record(offset=1, firstSeen="1704628800"),
             flight_record(offset=2, estArrivalAirportHorizDistance=2 ** 31), flight_record(offset=3, icao24=""),
             flight_record(offset=4, unknown_field=1), flight_record(offset=5, callsign=None)]
-    got = {r.offset: r.valid for r in flights.validate_flights(spark.createDataFrame(rows, TOPIC)).collect()}
+    checked = flights.validate_flights(spark.createDataFrame(rows, TOPIC)).collect()
+    got = {r.offset: r.valid for r in checked}
     assert got == {0: True, 1: False, 2: False, 3: False, 4: True, 5: True}
+    reasons = {r.offset: r.rejected_because for r in checked}
+    assert reasons[1] == "firstSeen is not an integer"
+    assert reasons[2] == "estArrivalAirportHorizDistance is not a 32-bit integer"
+    assert reasons[3] == "icao24 is not a non-empty string"
+    assert reasons[0] is None
 
 
 def test_interval_pairs_bounds_inclusive(spark):
