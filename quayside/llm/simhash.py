@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.llm.components import connected_components
+from quayside.llm.groups import whole_groups
 from quayside.llm.staging import staged
 
 SEED = 42
@@ -87,33 +88,14 @@ def _clusters(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
 def _bucket_links(max_bits: int, schema: T.StructType):
     out = to_arrow_schema(schema)
 
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        mask, bits, prints = (rows.column(i).to_numpy() for i in range(3))
-        cuts = np.flatnonzero((np.diff(mask) != 0) | (np.diff(bits) != 0)) + 1
-        cuts = np.concatenate(([0], cuts, [len(mask)]))
-        a, b = [], []
-        for i in np.flatnonzero(np.diff(cuts) > 1):
-            for first, other in _clusters(prints[cuts[i]:cuts[i + 1]].view(np.uint64), max_bits):
-                a.append(cuts[i] + first)
-                b.append(cuts[i] + other)
-        ids = rows.column(3)
-        take = lambda at: ids.take(pa.array(at, pa.int64())).combine_chunks()
-        return pa.RecordBatch.from_arrays([take(a), take(b)], schema=out)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            mask, bits = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            inner = np.flatnonzero((mask != mask[-1]) | (bits != bits[-1]))
-            done = int(inner[-1]) + 1 if len(inner) else 0  # rows before the last bucket, which may go on
-            if kept and (kept[-1].column(0)[-1].as_py(), kept[-1].column(1)[-1].as_py()) != (mask[-1], bits[-1]) or done:
-                yield links(pa.Table.from_batches([*kept, batch.slice(0, done)]))
-                kept = []
-            kept.append(batch.slice(done))
-        if kept:
-            yield links(pa.Table.from_batches(kept))
+        for rows, cuts in whole_groups(batches, keys=2):
+            prints, links = rows.column(2).to_numpy().view(np.uint64), []
+            for i in np.flatnonzero(np.diff(cuts) > 1):
+                links += [(cuts[i] + a, cuts[i] + b) for a, b in _clusters(prints[cuts[i]:cuts[i + 1]], max_bits)]
+            at = np.array(links, np.int64).reshape(-1, 2)
+            ids = rows.column(3).combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(at[:, 0])), ids.take(pa.array(at[:, 1]))], schema=out)
 
     return run
 
