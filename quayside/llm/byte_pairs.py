@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.llm.chunks import REMEMBERED, ChunkEncoder
+from quayside.llm.chunks import REMEMBERED, ChunkEncoder, encoded_texts
 
 #: How the vocabulary's texts are split before merging.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -87,7 +88,7 @@ def rank_encoder(data: bytes) -> ChunkEncoder:
 
     def ids_of(pretoken: str) -> bytes:
         if (ids := known.get(pretoken)) is None:
-            ids = np.array(merge(pretoken.encode(), ranks), "<u4").tobytes()
+            ids = array("I", merge(pretoken.encode(), ranks)).tobytes()
             if len(known) < REMEMBERED // 3:
                 known[pretoken] = ids
         return ids
@@ -100,7 +101,7 @@ def _tokens(data: bytes) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(data).items()}
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(at, ROWS) for at in range(0, batch.num_rows, ROWS))
 
@@ -122,12 +123,9 @@ def encode_texts(documents: DataFrame, rank_file: str | None = None, id_col: str
     out = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = rank_encoder(data.value)
-        for batch in _slices(batches):
-            ids = [encode(text or "") for text in batch.column(1).to_pylist()]
-            ends = np.cumsum([0, *[len(x) // 4 for x in ids]], dtype=np.int32)
-            values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), values.cast(out.field(1).type)], schema=out)
+        for keys, ids, cuts in encoded_texts(rank_encoder(data.value), batches):
+            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.view(np.int32)))
+            yield from _slices([pa.RecordBatch.from_arrays([keys, lists.cast(out.field(1).type)], schema=out)])
 
     return rows.mapInArrow(run, schema)
 

@@ -1,55 +1,79 @@
-"""Tokenise texts chunk by chunk, remembering the chunks that recur.
+"""Tokenise batches of texts part by part, each distinct part once.
 
 A single space between two characters that are not white space always starts a new token in
 the tokenizers used here, so a text can be cut there, each part encoded by itself, and the
-ids put together again. Words recur, so most parts are looked up instead of encoded.
+ids put together again. Words recur: a batch has far fewer distinct parts than words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Parts that one Python worker remembers (about 100 MB); later new ones are encoded each time.
+#: Parts that one Python worker remembers between batches (about 100 MB).
 REMEMBERED = 300_000
+ROWS = 4096
 
 
 class ChunkEncoder:
-    """Texts to ids (little-endian unsigned 32-bit), equal to encoding each text in one go."""
+    """Texts to token ids, equal to encoding each text in one go.
+
+    ``encode`` turns a list of strings into their ids, as bytes of unsigned 32-bit integers.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> bytes:
-        parts = text.split(" ")
-        if not all(parts) or any(map(str.isspace, {p[0] for p in parts} | {p[-1] for p in parts})):
-            return b"".join(self._encode(_whole_units(parts)))
-        first, rest = parts[0], parts[1:]
-        ids = list(map(self._known.get, rest))
-        new = list({p for p, known in zip(rest, ids) if known is None}) if None in ids else []
-        encoded = self._encode([first, *[f" {p}" for p in new]])
-        if new:
-            learned = dict(zip(new, encoded[1:]))
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in a row, and where each text's end; a null text has none."""
+        texts = pc.fill_null(texts, "")
+        lists = pc.split_pattern(texts, " ")
+        words = lists.flatten().dictionary_encode()
+        parts, unit = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
+        cuts = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+        firsts, at = np.unique(unit[cuts[:-1]], return_inverse=True)
+        # A text in which a space touches other white space, or an end, is encoded whole.
+        odd = np.array([not part or part[0].isspace() or part[-1].isspace() for part in parts], bool)
+        whole = np.flatnonzero(np.add.reduceat(odd[unit], cuts[:-1])) if len(texts) else np.empty(0, np.int64)
+        coded = [*self._after_space(parts), *self._encode([parts[i] for i in firsts]), b"",
+                 *self._encode([texts[int(i)].as_py() for i in whole])]
+        unit[cuts[:-1]] = len(parts) + at
+        nothing = len(parts) + len(firsts)
+        for n, text in enumerate(whole):
+            unit[cuts[text]:cuts[text + 1]] = nothing
+            unit[cuts[text]] = nothing + 1 + n
+
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        table, counts = np.frombuffer(b"".join(coded), np.uint32), sizes[unit]
+        ends = np.cumsum(counts)
+        shift = (np.cumsum(sizes) - sizes)[unit] - (ends - counts)
+        ids = table[np.repeat(shift, counts) + np.arange(len(counts) and ends[-1])]
+        return ids, ends[cuts[1:] - 1]
+
+    def _after_space(self, parts: list[str]) -> list[bytes]:
+        ids = list(map(self._known.get, parts))
+        new = [i for i, known in enumerate(ids) if known is None]
+        for i, coded in zip(new, self._encode([f" {parts[i]}" for i in new])):
+            ids[i] = coded
             if len(self._known) < REMEMBERED:
-                self._known.update(learned)
-            ids = [learned[p] if known is None else known for p, known in zip(rest, ids)]
-        return b"".join([encoded[0], *ids])
+                self._known[parts[i]] = coded
+        return ids
 
 
-def _whole_units(parts: list[str]) -> list[str]:
-    """Join parts again where the space between them touches other white space or a text's end."""
-    units, unit = [], [parts[0]]
-    for before, part in zip(parts, parts[1:]):
-        if before and part and not before[-1].isspace() and not part[0].isspace():
-            units.append(" ".join(unit))
-            unit = ["", part]
-        else:
-            unit.append(part)
-    return [*units, " ".join(unit)]
+def encoded_texts(encode: ChunkEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Batches of (id, text) as the ids of rows, their token ids in a row, and where each row's begin and end."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            rows = batch.slice(at, ROWS)
+            tokens, ends = encode(rows.column(1))
+            yield rows.column(0), tokens, np.concatenate(([0], ends))
 
 
 @lru_cache(maxsize=2)
@@ -59,6 +83,6 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer.encode_special_tokens = True
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     return ChunkEncoder(encode)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.llm.chunks import library_encoder
+from quayside.llm.chunks import encoded_texts, library_encoder
 from quayside.llm.staging import staged
 
 PLACES = "length int, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset int"
@@ -74,14 +74,14 @@ def token_pieces(documents: DataFrame, capacity: int, tokenizer_file: str | None
     schema = T.StructType([rows.schema["id"], *(T.StructField(name, kind) for name, kind in (
         ("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.IntegerType()), ("ids_crc32", T.LongType()),
         ("part", T.IntegerType()), ("rank", T.LongType())))])
-    out, end = to_arrow_schema(schema), struct.pack("<I", end_id)
+    out, last = to_arrow_schema(schema), struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, seen = library_encoder(definition.value), TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
+        for keys, tokens, cuts in encoded_texts(encode, batches):
             pieces = []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
+            for key, first, end in zip(keys.to_pylist(), cuts, cuts[1:]):
+                ids = tokens[first:end].tobytes() + last
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
                     length = len(piece) // 4

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.llm.chunks import library_encoder
+from quayside.llm.chunks import encoded_texts, library_encoder
 from quayside.sources.storage import run_folder
 
 MAGIC = b"TIDS"
@@ -127,22 +127,21 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str | Non
     schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("before", T.LongType()),
                            T.StructField("ids", T.ArrayType(rows.schema["id"].dataType)),
                            T.StructField("lengths", T.ArrayType(T.IntegerType())), T.StructField("data", T.BinaryType())])
-    out, end = to_arrow_schema(schema), struct.pack("<I", end_id)
+    out = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = library_encoder(definition.value), TaskContext.get().partitionId()
         before, ids, coded, size = 0, [], [], 0
 
         def segment() -> pa.RecordBatch:
-            row = {"part": part, "before": before, "ids": ids, "lengths": [len(x) // 4 for x in coded],
-                   "data": encode_ids(np.frombuffer(b"".join(coded), "<u4"))}
+            row = {"part": part, "before": before, "ids": ids, "lengths": list(map(len, coded)), "data": encode_ids(np.concatenate(coded))}
             return pa.RecordBatch.from_pylist([row], schema=out)
 
-        for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for keys, tokens, cuts in encoded_texts(encode, batches):
+            for key, first, end in zip(keys.to_pylist(), cuts, cuts[1:]):
                 ids.append(key)
-                coded.append(encode(text.as_py() or "") + end)
-                size += len(coded[-1]) // 4
+                coded.append(np.append(tokens[first:end], np.uint32(end_id)))
+                size += len(coded[-1])
                 if size >= SEGMENT_IDS:
                     yield segment()
                     before, ids, coded, size = before + size, [], [], 0
