@@ -7,6 +7,7 @@ ids put together again. Words recur: a batch has far fewer distinct parts than w
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -16,9 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Parts that one Python worker remembers between batches (about 100 MB).
-REMEMBERED = 300_000
-ROWS = 4096
+#: Parts that one Python worker remembers between batches (about 60 MB).
+REMEMBERED = 200_000
+ROWS = 2048
+
+#: A word of plain letters and the punctuation behind it: two tokens' worth of text for any pattern used here.
+PLAIN = re.compile(r"( ?)([A-Za-z]+)([!-/:-@\[-`{-~]*)")
 
 
 class ChunkEncoder:
@@ -82,7 +86,25 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
+    # How the tokenizer writes a word after a space before it looks up merges.
+    normal = tokenizer.normalizer.normalize_str(" Ab") if tokenizer.normalizer else " Ab"
+    written = tokenizer.pre_tokenizer.pre_tokenize_str(normal)[-1][0]
+    space, lower, merge = written[:-2], written[-2] == "a", tokenizer.model.tokenize
+
     def encode(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        coded: list[bytes] = []
+        others = []
+        for text in texts:
+            if plain := PLAIN.fullmatch(text):
+                before, word, marks = plain.groups()
+                tokens = merge((space if before else "") + (word.lower() if lower else word))
+                coded.append(array("I", [t.id for t in (tokens + merge(marks) if marks else tokens)]).tobytes())
+            else:
+                others.append(len(coded))
+                coded.append(b"")
+        encoded = tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
+        for i, found in zip(others, encoded):
+            coded[i] = array("I", found.ids).tobytes()
+        return coded
 
     return ChunkEncoder(encode)

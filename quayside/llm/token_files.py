@@ -30,7 +30,7 @@ MAGIC = b"TIDS"
 SCALE_BITS = 20          # frequencies of a table add up to 2**20
 BLOCK_IDS = 1 << 18
 LANES = 2048             # interleaved coder states of a block
-SEGMENT_IDS = 1 << 21
+SEGMENT_IDS = 1 << 20
 LOWEST = np.uint64(1 << 31)
 U = np.uint64
 
