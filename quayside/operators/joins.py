@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def validity_intervals(changelog: DataFrame, key: str, ts: str, seq: str) -> DataFrame:
     """Changelog records with ``valid_from`` = their time and ``valid_to`` = the next version's
@@ -53,10 +51,3 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
             & (F.col(right_ts) >= F.col(left_ts) - F.expr(f"INTERVAL {int(bound_s)} SECONDS"))
             & (F.col(right_ts) <= F.col(left_ts) + F.expr(f"INTERVAL {int(bound_s)} SECONDS")))
     return l.join(r, cond).drop("_slice", "_r_key")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` only after counting it under ``max_rows``; otherwise the frame is
-    returned as is and the join falls back to a shuffle."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -23,7 +23,7 @@ from quayside.functions.text import trim_whitespace
 from quayside.functions.time import iso_weekday, utc_hour
 from quayside.operators import windows as W
 from quayside.operators.dedup import keep_greatest
-from quayside.operators.joins import as_of_join, broadcast_if_small, interval_join, validity_intervals
+from quayside.operators.joins import as_of_join, interval_join, validity_intervals
 from quayside.operators.stream_time import prior_max
 from quayside.sources.storage import checkpoint_root
 from quayside.sources.tables import ddl_schema, read_table
@@ -196,9 +196,9 @@ def enrich_as_of(clean: DataFrame, changelog: DataFrame, inner: bool = False) ->
 
 def enrich_replicated(clean: DataFrame, current: DataFrame) -> DataFrame:
     """Clean records joined to a replicated copy of the current registry on the payload's
-    aircraft id, falling back to the record key. The registry copy is broadcast after its
-    size is checked."""
-    reg = broadcast_if_small(current.select(F.col("key").alias("_reg_key"), F.col("value").alias("_reg_value")))
+    aircraft id, falling back to the record key. Spark broadcasts the registry when its
+    measured size allows and shuffles it otherwise."""
+    reg = current.select(F.col("key").alias("_reg_key"), F.col("value").alias("_reg_value"))
     joined = clean.join(reg, F.coalesce(F.col("icao24"), F.col("key")) == F.col("_reg_key"), "left")
     return joined.select(*clean.columns, *registry_attributes(F.col("_reg_value")))
 
@@ -438,7 +438,7 @@ def prepare_registry(export: DataFrame) -> DataFrame:
     """Registry export rows ready to publish: fields stripped, blank ids skipped,
     ``manufacturername`` and ``operator`` renamed; an absent column gives ``Unknown``."""
     def field(name: str) -> Column:
-        return F.trim(F.col(name)) if name in export.columns else F.lit(UNKNOWN)
+        return trim_whitespace(name) if name in export.columns else F.lit(UNKNOWN)
 
     rows = export.select(field("icao24").alias("icao24"), field("manufacturername").alias("manufacturer"),
                          field("model").alias("model"), field("operator").alias("airline"))

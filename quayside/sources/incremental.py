@@ -27,19 +27,20 @@ def read_mark(spark: SparkSession, path: str) -> str:
     any other read failure propagates instead of silently restarting from scratch.
     """
     try:
-        rows = spark.read.text(path).limit(1).collect()
+        mark = spark.read.text(path).agg(F.max(F.left("value", F.lit(10)))).first()[0]
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return FIRST_MARK
         raise
-    if not rows or rows[0][0] is None or len(rows[0][0]) < 10:
-        return FIRST_MARK
-    return rows[0][0][:10]
+    return FIRST_MARK if mark is None or len(mark) < 10 else mark
 
 
 def write_mark(spark: SparkSession, path: str, mark: str) -> None:
-    """Replace the checkpoint with one line holding ``mark``."""
-    spark.range(1).select(F.lit(mark).alias("value")).write.mode("overwrite").text(path)
+    """Add ``mark`` to the checkpoint, whose greatest line counts.
+
+    Earlier marks stay, so a job that stops while it writes resumes from the last whole one.
+    """
+    spark.range(1).select(F.lit(mark).alias("value")).coalesce(1).write.mode("append").text(path)
 
 
 def next_partitions(bronze: DataFrame, mark: str, max_n: int | None, column: str = "prcs_d") -> list[dt.date]:

@@ -48,11 +48,12 @@ def land_children_by_parent_day(children: DataFrame, parents: DataFrame, key: st
 
 
 def land_snapshot(extract: DataFrame, root: str, load_ts: dt.datetime, stamp_column: str = "_created_dttm") -> dt.date:
-    """Land an extract as the snapshot of ``load_ts``'s day, every row stamped with ``load_ts``.
+    """Land an extract as the snapshot of ``load_ts``'s day, every row stamped with ``load_ts``
+    (in the session's time zone when it names none).
     Returns the snapshot day; landing again replaces that day's folder."""
     day = load_ts.date()
     stamped = (extract.drop(DAY)
-                      .withColumn(stamp_column, F.lit(load_ts).cast("timestamp"))
+                      .withColumn(stamp_column, F.lit(load_ts.isoformat(" ")).cast("timestamp"))
                       .withColumn(DAY, F.lit(day)))
     sinks.overwrite_partitions(stamped, root, DAY)
     return day

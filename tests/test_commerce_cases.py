@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from conftest import data_dir
+from table_folders import data_dir
 from quayside.functions.time import parse_timestamp
 from quayside.operators import maintenance
 from quayside.operators.dedup import keep_greatest

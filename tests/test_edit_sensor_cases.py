@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 import oracle
-from conftest import data_dir
+from table_folders import data_dir
 from quayside.plans import edits, sensors
 from quayside.sources.tables import read_table
 from quayside.streaming import edits as stream_edits

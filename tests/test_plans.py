@@ -4,7 +4,7 @@ parsed once, and no row-at-a-time Python runs in the hot paths."""
 import os
 import tempfile
 
-from conftest import data_dir
+from table_folders import data_dir
 from quayside.plans import edits, flights
 from quayside.sources.tables import read_table
 from quayside.streaming import flights as stream_flights
