@@ -1,21 +1,22 @@
 """Byte-level BPE: texts to token ids and back, by the ranks of a public vocabulary.
 
-Merges of a pre-token are taken from a queue of ranks: one bucket of positions per rank, and
-a bitmap in two levels whose lowest set bit is the next rank. A merge changes two neighbours
-at most, so a pre-token of any length takes time in proportion to its length.
+Merges are taken from a queue of ranks: one bucket of positions per rank, and a bitmap in two
+levels whose lowest set bit is the next rank. A merge changes two neighbours at most, so a
+pre-token of any length takes time in proportion to its length, and many pre-tokens can share a
+queue, which then hands out whole buckets.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,53 +29,63 @@ from quayside.llm.chunks import REMEMBERED, ChunkEncoder, encoded_texts
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 ROWS = 256
 GROUP = 8  # bits of a rank that the lower level of the bitmap covers
-
-
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token: always the lowest rank first, the leftmost of equal ones."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    pair: list[int | None] = [None] * size
+BETWEEN, GONE = -1, -2  # in place of a token: the end of a pre-token, a byte that has joined the token before it
+
+
+def merge(pieces: Sequence[bytes], ranks: dict[bytes, int]) -> list[bytes]:
+    """Token ids of each pre-token, as unsigned 32-bit integers: always the lowest rank first, the
+    leftmost of equal ones. All pre-tokens share one queue; no merge crosses the byte 0xFF between
+    them, which UTF-8 never has."""
+    text, find = b"".join([b"\xff", *(piece + b"\xff" for piece in pieces)]), ranks.get
+    after, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
+    single = [*(ranks[bytes([byte])] for byte in range(255)), BETWEEN]
+    tokens = list(map(single.__getitem__, text))
+    pair = [find(text[at:at + 2]) for at in range(len(text))]
+    pair[-1] = None
     buckets: dict[int, list[int]] = {}
-    groups, upper = {}, 0
+    groups, upper = [0] * ((max(ranks.values()) >> GROUP) + 1), 0
 
-    def offer(at: int) -> None:
+    def open_bucket(rank: int, places: list[int]) -> None:
         nonlocal upper
-        end = after[at]
-        rank = pair[at] = ranks.get(piece[at:after[end]]) if end < size else None
-        if rank is not None:
-            heappush(buckets.setdefault(rank, []), at)
-            group = rank >> GROUP
-            groups[group] = groups.get(group, 0) | 1 << (rank & (1 << GROUP) - 1)
-            upper |= 1 << group
-
-    for at in range(size - 1):
-        offer(at)
+        buckets[rank] = places
+        groups[rank >> GROUP] |= 1 << (rank & (1 << GROUP) - 1)
+        upper |= 1 << (rank >> GROUP)
+
+    for at, rank in enumerate(pair):
+        if rank in buckets:
+            buckets[rank].append(at)
+        elif rank is not None:
+            open_bucket(rank, [at])
     while upper:
         group = (upper & -upper).bit_length() - 1
         bits = groups[group]
         rank = group << GROUP | (bits & -bits).bit_length() - 1
-        at = heappop(buckets[rank])
-        if not buckets[rank]:
-            groups[group] = bits & bits - 1
-            if not groups[group]:
-                upper &= upper - 1
-        if pair[at] != rank:  # a merge has changed this pair since
-            continue
-        gone = after[at]
-        after[at], pair[gone] = after[gone], None
-        if after[at] < size:
-            before[after[at]] = at
-        offer(at)
-        if before[at] >= 0:
-            offer(before[at])
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at:after[at]]])
-        at = after[at]
-    return ids
+        groups[group] = bits & bits - 1
+        if not groups[group]:
+            upper &= upper - 1
+        places, lower = sorted(buckets.pop(rank)), False
+        for done, at in enumerate(places, 1):
+            if pair[at] != rank:  # a merge has changed this pair since
+                continue
+            gone = after[at]
+            end = after[at] = after[gone]
+            before[end] = at
+            tokens[at], tokens[gone], pair[gone] = rank, GONE, None
+            for left in (before[at], at):
+                new = pair[left] = find(text[left:after[after[left]]]) if tokens[left] >= 0 else None
+                if new in buckets:
+                    buckets[new].append(left)
+                elif new is not None:
+                    open_bucket(new, [left])
+                    lower = lower or new < rank
+            if lower:  # the new pair comes before the rest of this bucket
+                if done < len(places):
+                    open_bucket(rank, places[done:])
+                break
+    left_over = np.array(tokens, np.int64)
+    left_over = left_over[left_over != GONE]
+    ids, cuts = left_over.astype(np.uint32).tobytes(), (4 * np.flatnonzero(left_over == BETWEEN)).tolist()
+    return [ids[first + 4:end] for first, end in zip(cuts, cuts[1:])]
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -84,21 +95,38 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
 @lru_cache(maxsize=2)
 def rank_encoder(data: bytes) -> ChunkEncoder:
     """Encoder by the lines of a rank file."""
-    ranks, known = read_ranks(data), {}
+    ranks = read_ranks(data)
+    known: dict[str, bytes] = {}
 
-    def ids_of(pretoken: str) -> bytes:
-        if (ids := known.get(pretoken)) is None:
-            ids = array("I", merge(pretoken.encode(), ranks)).tobytes()
-            if len(known) < REMEMBERED // 3:
-                known[pretoken] = ids
-        return ids
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(known) > REMEMBERED // 3:
+            known.clear()
+        split = list(map(PATTERN.findall, texts))
+        new = list(set(chain.from_iterable(split)).difference(known))
+        coded = [piece.encode() for piece in new]
+        merged = iter(merge([piece for piece in coded if piece not in ranks], ranks))
+        known.update((piece, ranks[code].to_bytes(4, "little") if code in ranks else next(merged)) for piece, code in zip(new, coded))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
-    return ChunkEncoder(lambda texts: [b"".join(map(ids_of, PATTERN.findall(text))) for text in texts])
+    return ChunkEncoder(encode)
 
 
 @lru_cache(maxsize=2)
-def _tokens(data: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(data).items()}
+def _tokens(data: bytes) -> pa.Array:
+    """The bytes of every token, at the place of its rank (null: no such token)."""
+    tokens = {rank: token for token, rank in read_ranks(data).items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def decoded_texts(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for (null: none); raises on an id without a token."""
+    ends = np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy(), dtype=np.int64)
+    found = tokens.take(lists.flatten())
+    if found.null_count:
+        raise ValueError("an id is null or not of this vocabulary")
+    sizes = pc.binary_length(found).to_numpy()
+    cuts = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))[np.concatenate(([0], ends))]
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(cuts.astype(np.int32)), found.buffers()[2]])
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,10 +165,9 @@ def decode_ids(tokens: DataFrame, rank_file: str | None = None) -> DataFrame:
     out, at = to_arrow_schema(schema), tokens.columns.index("token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _tokens(data.value).__getitem__
         for batch in _slices(batches):
-            texts = [b"".join(map(token, ids or ())) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(out) - 1], pa.array(texts, pa.binary())], schema=out)
+            texts = decoded_texts(batch.column(at), _tokens(data.value))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(out) - 1], texts], schema=out)
 
     return tokens.drop("decoded").mapInArrow(run, schema)
 

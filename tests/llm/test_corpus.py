@@ -174,6 +174,21 @@ def test_quality_on_held_out_documents(spark):
     assert quality.score_quality(frame, quality.fit_quality(frame, labels.limit(0))).where("score <> 0.5").count() == 0
 
 
+def test_byte_pairs_merge_the_lowest_rank_first():
+    """Against rescanning after every merge, with invented ranks in which a new pair may outrank older ones."""
+    rng = random.Random(3)
+    for _ in range(60):
+        pairs = sorted({"".join(rng.choice("abc") for _ in range(rng.randint(2, 4))).encode() for _ in range(40)}, key=lambda _: rng.random())
+        ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *pairs])}
+        pieces = ["".join(rng.choice("abc") for _ in range(rng.randint(0, 15))).encode() for _ in range(30)]
+        for piece, ids in zip(pieces, byte_pairs.merge(pieces, ranks), strict=True):
+            parts = [bytes([b]) for b in piece]
+            while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+                _, i = min(found)
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            assert np.frombuffer(ids, np.uint32).tolist() == [ranks[part] for part in parts]
+
+
 @needs_vocabulary
 def test_byte_pairs_equal_the_library(documents, nothing):
     with open(os.path.join(VOCABULARIES, "byte_bpe_multi_50k.tiktoken"), "rb") as f:
