@@ -6,8 +6,8 @@ Bronze tables are extracts landed by day (``prcs_d``). Silver tables come in fou
   stored table one load at a time;
 * reference dimensions (geolocation, category translation): replaced whole from the newest
   snapshot;
-* the accumulating order fact: one row per order holding its most advanced status row,
-  upserted against the stored row of the same order;
+* the accumulating order fact: one row per order holding its most advanced status row;
+  runs store the best rows of their days, and an order's best stored row is its current one;
 * transactional facts (items, payments, reviews): deduplicated within each bronze day and
   written by day with partition overwrite.
 
@@ -174,8 +174,7 @@ def best_order_rows(bronze_orders: DataFrame) -> DataFrame:
     return keep_greatest(rows, ["order_id"], order_ranking(rows))
 
 
-def clean_orders(rows: DataFrame, keep_bronze: bool = False) -> DataFrame:
-    extra = [F.col("bronze")] if keep_bronze else []
+def clean_orders(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.col("order_id"),
         F.col("customer_id"),
@@ -184,7 +183,6 @@ def clean_orders(rows: DataFrame, keep_bronze: bool = False) -> DataFrame:
         parse_timestamp("order_delivered_carrier_date").alias("delivered_carrier_timestamp"),
         parse_timestamp("order_delivered_customer_date").alias("delivered_customer_timestamp"),
         parse_timestamp("order_estimated_delivery_date").alias("estimated_delivery_timestamp"),
-        *extra,
         F.col(DAY),
     )
 
@@ -308,34 +306,19 @@ def load_fact_days(lake: Lakehouse, name: str, bronze: DataFrame, clean,
     return days
 
 
-# The stored order fact keeps the winning raw row next to the cleaned columns, so the next
-# run ranks stored and incoming rows on exactly the same raw values.
-STORED_ORDERS = T.StructType(ORDERS.fields[:-1] + [T.StructField("bronze", BRONZE_ORDERS, True),
-                                                    ORDERS.fields[-1]])
-
-
 def load_orders(lake: Lakehouse, bronze: DataFrame, max_n: int | None = None,
                 name: str = "orders", known_days: list[dt.date] | None = None) -> list[dt.date]:
     """One run of the accumulating order load.
 
-    Incoming status rows and the stored rows of the same orders compete under the total
-    status order; the winners replace their orders' stored rows. The order fact is
-    partitioned by the winner's landing day, so a winner can move an order to another
-    partition. The run therefore
-
-    1. finds the partitions holding stored rows of incoming orders with a scan of just the
-       ``order_id`` and ``prcs_d`` columns (a semi join against the batch keys);
-    2. reads only those partitions and the batch's own days (partition pruning), ranks
-       stored and incoming rows together and stages the winners (one row per incoming
-       order, which cuts the lineage the rewrite and the bookkeeping share);
-    3. rewrites the touched partitions by partition overwrite and clears any partition left
-       without rows; the mark moves last.
-
-    Replaying a batch after a crash yields the same table. ``known_days`` (the bronze day
-    list, when the caller has listed it already) spares the listing of each run.
+    The table keeps, for every landing day, the best status row of each order that landed
+    that day; of an order's stored rows the best one counts (``read_orders``). A run therefore
+    writes only its own days and never rewrites rows of earlier ones: a run that stops at any
+    point loses nothing that its replay does not write again, and a run costs as much as its
+    batch, however large the table is. The mark moves last.
+
+    ``known_days`` (the bronze day list, when the caller has listed it already) spares the
+    listing of each run.
     """
-    spark = lake.spark
-    path = lake.fact_path(name)
     mark = lake.mark(name)
     if known_days is None:
         days = next_partitions(bronze, mark, max_n)
@@ -344,37 +327,8 @@ def load_orders(lake: Lakehouse, bronze: DataFrame, max_n: int | None = None,
         days = later if max_n is None else later[:max_n]
     if not days:
         return []
-    batch = scan_partitions(bronze, days).where(F.col(DAY).isNotNull()).select(*BRONZE_ORDERS.fieldNames())
-    batch_keys = batch.select("order_id").distinct()
-    stored = lake.read_fact(name, STORED_ORDERS)
-    held = {r[0] for r in stored.select("order_id", DAY).join(batch_keys, "order_id", "left_semi")
-                                 .select(DAY).distinct().collect()}
-    touched = sorted(set(days) | held)
-    stored_touched = stored.where(F.col(DAY).isin(touched))
-    affected = stored_touched.join(batch_keys, "order_id", "left_semi").select(F.col("bronze.*"))
-    winners_raw = keep_greatest(batch.unionByName(affected), ["order_id"], order_ranking(batch))
-    raw_row = F.struct(*[F.col(c) for c in BRONZE_ORDERS.fieldNames()]).alias("bronze")
-    winners = (clean_orders(winners_raw.select("*", raw_row), keep_bronze=True)
-               .select(*STORED_ORDERS.fieldNames()))
-    staged = lake.staging(f"{name}-winners")
-    sinks.write_table_files(winners, staged)
-    winners = spark.read.schema(STORED_ORDERS).parquet(staged)
-    kept = stored_touched.join(batch_keys, "order_id", "left_anti").select(*STORED_ORDERS.fieldNames())
-    # A stored partition that held a replaced row and receives no winner may end up empty;
-    # partition overwrite cannot express "no rows", so such partitions are cleared explicitly.
-    # One small query returns both the winners' days and the held days that keep rows.
-    days_of = (winners.select(F.lit("w").alias("side"), DAY)
-                      .union(kept.where(F.col(DAY).isin(sorted(held))).select(F.lit("k").alias("side"), DAY))
-                      .distinct().collect())
-    winner_days = {r[1] for r in days_of if r[0] == "w"}
-    still_held = {r[1] for r in days_of if r[0] == "k"}
-    maybe_empty = sorted(d for d in held if d not in winner_days)
-    # Dynamic overwrite stages the new partitions and swaps them in at commit, after the
-    # stored rows it reads have been consumed.
-    sinks.overwrite_partitions(kept.unionByName(winners), path, DAY)
-    for day in maybe_empty:
-        if day not in still_held:
-            sinks.clear_partition(spark, path, DAY, day, STORED_ORDERS)
+    batch = scan_partitions(bronze, days).select(*BRONZE_ORDERS.fieldNames())
+    sinks.overwrite_partitions(keep_greatest(batch, ["order_id", DAY], order_ranking(batch)), lake.fact_path(name), DAY)
     lake.set_mark(name, new_mark(days, mark))
     return days
 
@@ -388,7 +342,8 @@ def run_until_caught_up(step) -> int:
 
 
 def read_orders(lake: Lakehouse, name: str = "orders") -> DataFrame:
-    return lake.read_fact(name, STORED_ORDERS).select(*ORDERS.fieldNames())
+    """The current order fact: the most advanced stored row of each order, cleaned and typed."""
+    return rebuild_orders(lake.read_fact(name, BRONZE_ORDERS)).select(*ORDERS.fieldNames())
 
 
 # --------------------------------------------------------------------------------------

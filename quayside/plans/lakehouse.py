@@ -1,6 +1,6 @@
-"""A lakehouse laid out under one root folder: catalog database, fact folders, marks, staging.
+"""A lakehouse laid out under one root folder: catalog database, fact folders, marks.
 
-Every silver job gets its tables, its own high-water mark and scratch space from here, so
+Every silver job gets its tables and its own high-water mark from here, so
 jobs never share a checkpoint (each table has one mark) and a rerun of a job finds the
 state its previous run left.
 """
@@ -63,7 +63,7 @@ class Lakehouse:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    # marks and staging
+    # marks
     def mark_path(self, name: str) -> str:
         return f"{self.root}/marks/{name}"
 
@@ -72,6 +72,3 @@ class Lakehouse:
 
     def set_mark(self, name: str, mark: str) -> None:
         write_mark(self.spark, self.mark_path(name), mark)
-
-    def staging(self, name: str) -> str:
-        return f"{self.root}/staging/{name}-{uuid.uuid4().hex[:12]}"

@@ -35,13 +35,6 @@ def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
         .partitionBy(column).parquet(path))
 
 
-def clear_partition(spark: SparkSession, path: str, column: str, value, schema: T.StructType) -> None:
-    """Overwrite one partition folder with no rows (a partition whose rows all moved away)."""
-    data_schema = T.StructType([f for f in schema.fields if f.name != column])
-    empty = spark.createDataFrame([], data_schema)
-    empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
-
-
 def append_partitions(df: DataFrame, path: str, column: str) -> None:
     """Append rows to a partitioned Parquet folder, clustered by partition."""
     clustered(df, column).write.mode("append").partitionBy(column).parquet(path)
