@@ -122,6 +122,22 @@ def test_order_loads_in_any_split_equal_full_rebuild(spark):
     assert oracle.rows_of_spark(got, cols) == oracle.rows_of_spark(expected, cols)
 
 
+def test_order_load_stopped_before_its_mark_is_repeated(spark, monkeypatch):
+    bronze = read_table(spark, data_dir("sf0.001"), "shop_orders")
+    lake = Lakehouse.at(spark, fresh("orders-"))
+    commerce.load_orders(lake, bronze, max_n=20)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Lakehouse, "set_mark", stop)
+        commerce.load_orders(lake, bronze, max_n=20)
+    assert commerce.load_orders(lake, bronze)[0] == incremental.next_partitions(bronze, incremental.FIRST_MARK, None)[20]
+    cols = commerce.ORDERS.fieldNames()
+    assert oracle.rows_of_spark(commerce.read_orders(lake), cols) == oracle.rows_of_spark(commerce.rebuild_orders(bronze), cols)
+
+
 def test_order_replay_after_crash_changes_nothing(spark):
     folder = data_dir("sf0.001")
     bronze = read_table(spark, folder, "shop_orders")
