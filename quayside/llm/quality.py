@@ -76,10 +76,11 @@ class WordScores(dict):
     """Scores of words under a model, worked out when first asked for."""
 
     def __init__(self, model: np.ndarray):
-        self._model = model
+        self._weight = model.tolist().__getitem__  # plain numbers: a word has too few features for numpy to pay
 
     def __missing__(self, word: bytes) -> float:
-        score = float(self._model[word_features(word)].mean())
+        features = word_features(word)
+        score = sum(map(self._weight, features)) / len(features)
         if len(self) < REMEMBERED:
             self[word] = score
         return score
