@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from operator import eq
+from functools import reduce
+from operator import eq, xor
 from zlib import crc32
 
 import numpy as np
@@ -28,20 +29,50 @@ DIMENSIONS = 8
 MAX_TRAINING_DOCUMENTS = 4000
 EPOCHS = 5
 REMEMBERED = 300_000     # words whose score one Python worker remembers
+LONG_WORD = 256          # bytes; longer words, such as paragraphs of a language without spaces, are hashed in slices
+SLICE = 1 << 16          # n-grams of a long word that are held at a time
+
+# The CRC of a few bytes is the exclusive or of one number for each byte at its place.
+_PLACES = {n: [np.array([(crc32(bytes(i) + bytes([b]) + bytes(n - 1 - i)) ^ (crc32(bytes(n)) if i else 0)) % BUCKETS for b in range(256)])
+               for i in range(n)] for n in NGRAMS}
 
 
 def word_features(word: bytes) -> list[int]:
     """Hashed features of a word: the word with its ends marked, and its character n-grams."""
-    marked = b"<%b>" % word[:256]
+    marked = b"<%b>" % word
     return [crc32(marked) % BUCKETS, *(crc32(marked[i:i + n]) % BUCKETS for n in NGRAMS for i in range(len(marked) - n + 1))]
 
 
+def long_word_features(word: bytes) -> tuple[int, Iterator[np.ndarray]]:
+    """How many features ``word_features`` has for a long word, and the same features in slices."""
+    marked = b"<%b>" % word
+    text = np.frombuffer(marked, np.uint8)
+
+    def slices() -> Iterator[np.ndarray]:
+        yield np.array([crc32(marked) % BUCKETS])
+        for n, places in _PLACES.items():
+            for at in range(0, len(text) - n + 1, SLICE):
+                end = min(at + SLICE, len(text) - n + 1)
+                yield reduce(xor, (numbers[text[at + i:end + i]] for i, numbers in enumerate(places)))
+
+    return 1 + sum(len(text) - n + 1 for n in NGRAMS), slices()
+
+
 def document_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Distinct features of a text and their weights, which add up to 1 (none without words)."""
     words = text.split()
     repeats = sum(map(eq, words, words[1:]))
-    features, weights = [[REPEATED]], [[repeats]]
-    for word, count in Counter(words).items():
+    features, weights, counts = [[REPEATED]], [[repeats]], Counter(words)
+    if long := [word for word in counts if len(word) > LONG_WORD]:
+        total = np.zeros(BUCKETS)
+        for word in long:
+            size, slices = long_word_features(word)
+            for own in slices:
+                np.add.at(total, own, counts[word] / size)
+            del counts[word]
+        features.append(np.flatnonzero(total))
+        weights.append(total[features[-1]])
+    for word, count in counts.items():
         own = word_features(word)
         features.append(own)
         weights.append([count / len(own)] * len(own))
@@ -73,12 +104,16 @@ def train(samples: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 1) -> n
 
 
 class WordScores(dict):
-    """Scores of words under a model, worked out when first asked for."""
+    """Scores of words under a model, worked out when first asked for; those of long words are not kept."""
 
     def __init__(self, model: np.ndarray):
+        self._model = model
         self._weight = model.tolist().__getitem__  # plain numbers: a word has too few features for numpy to pay
 
     def __missing__(self, word: bytes) -> float:
+        if len(word) > LONG_WORD:
+            size, slices = long_word_features(word)
+            return sum(float(self._model[own].sum(dtype=np.float64)) for own in slices) / size
         features = word_features(word)
         score = sum(map(self._weight, features)) / len(features)
         if len(self) < REMEMBERED:

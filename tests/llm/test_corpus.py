@@ -174,6 +174,26 @@ def test_quality_on_held_out_documents(spark):
     assert quality.score_quality(frame, quality.fit_quality(frame, labels.limit(0))).where("score <> 0.5").count() == 0
 
 
+def test_long_words_count_whole(monkeypatch):
+    monkeypatch.setattr(quality, "SLICE", 100)
+    word = random.Random(6).randbytes(1234).translate(None, b" \t\n\r\v\f")
+    marked, model = b"<" + word + b">", np.random.default_rng(6).normal(size=quality.BUCKETS + 2).astype(np.float32)
+    want = [zlib.crc32(part) % quality.BUCKETS for part in [marked, *(marked[i:i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1))]]
+    features, weights = quality.document_features(word)
+    assert dict(zip(features.tolist(), weights.tolist())) == pytest.approx({f: n / len(want) for f, n in Counter(want).items()})
+    assert quality.WordScores(model)[word] == pytest.approx(model[want].mean(dtype=np.float64))
+
+
+def test_quality_of_texts_without_spaces(spark):
+    """Made-up texts that only differ after their first 900 bytes."""
+    rng = random.Random(8)
+    rows = [(i, "的" * 300 + "".join(rng.choice("天地玄黄" if i % 2 else "宇宙洪荒") for _ in range(300))) for i in range(120)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int")
+    scored = {r.doc_id: r.score for r in quality.score_quality(frame, quality.fit_quality(frame, labels)).collect()}
+    assert all((scored[i] > 0.5) == (i % 2 == 1) for i in range(80, 120))
+
+
 def test_byte_pairs_merge_the_lowest_rank_first():
     """Against rescanning after every merge, with invented ranks in which a new pair may outrank older ones."""
     rng = random.Random(3)
