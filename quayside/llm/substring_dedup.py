@@ -131,7 +131,7 @@ def _anchored(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(schema: T.StructType):
-    """(id, text) to a row per document with its anchors and what is known if nothing repeats."""
+    """(id, text, text key) to a row per document with its anchors and what is known if nothing repeats."""
     out = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +143,7 @@ def _profiles(schema: T.StructType):
                 counts.append(len(words))
                 anchors.append(np.unique(_anchored(words)[0]).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests),
-                                              pa.array(anchors, out.field(3).type)], schema=out)
+                                              pa.array(anchors, out.field(3).type), batch.column(2)], schema=out)
 
     return run
 
@@ -226,8 +226,8 @@ def split_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     key = T.StructField("id", texts.schema["id"].dataType)
     profile = T.StructType([key, T.StructField("n_words", T.LongType()), T.StructField("words_sha256", T.StringType()),
-                            T.StructField("anchors", T.ArrayType(T.LongType()))])
-    profiles = staged(texts.mapInArrow(_profiles(profile), profile), "text-profiles")
+                            T.StructField("anchors", T.ArrayType(T.LongType())), T.StructField("text_key", T.LongType())])
+    profiles = staged(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(_profiles(profile), profile), "text-profiles")
 
     # A copy of a whole text has its first holder as reference, and nothing else to look for.
     long = profiles.where(f"n_words >= {MIN_WORDS} and id is not null")
@@ -257,7 +257,7 @@ def split_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     result = T.StructType([key, T.StructField("text_key", T.LongType()), T.StructField("kept", T.StringType()),
                            T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     cut = staged(candidates.join(spans, ["id", "text_key"]).select("id", "text_key", "text", "spans").mapInArrow(_removed(result), result), "cut-texts")
-    whole = profiles.join(cut.select("id"), "id", "left_anti").select("id", "n_words", "words_sha256")
+    whole = profiles.join(cut.select("id", "text_key"), ["id", "text_key"], "left_anti").select("id", "n_words", "words_sha256")
     return whole, cut
 
 

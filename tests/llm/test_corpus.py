@@ -116,6 +116,14 @@ def test_repeated_passages_go(documents, nothing):
     assert all(part.count() == 0 for part in substring_dedup.split_repeats(nothing))
 
 
+def test_repeated_id_with_a_cut_and_a_whole_text(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, passage), (2, f"{passage} end"), (2, "another text")]
+    whole, cut = substring_dedup.split_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.id, r.n_words) for r in whole.collect()) == [(1, 60), (2, 2)]
+    assert [(r.id, r.kept) for r in cut.collect()] == [(2, "end")]
+
+
 def test_shards_hold_equal_bytes(documents, nothing):
     rows = sharding.assign_shards(documents, 4).collect()
     sizes, slots, held = dict((i, len((text or "").encode()) + 8) for i, text in texts()), defaultdict(list), Counter()
