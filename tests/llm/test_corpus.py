@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quayside.llm import (byte_pairs, components, exact_dedup, packing, quality, sharding, simhash, substring_dedup, token_files,
                           url_rules, vector_links)
 
@@ -100,6 +101,18 @@ def test_near_groups(documents, nothing):
     assert simhash.near_groups(nothing).count() == 0
 
 
+def test_copies_go_by_row_whatever_their_ids(spark):
+    rng = random.Random(9)
+    long = [str(rng.random()) for _ in range(400)]
+    near = " ".join([*long, "end"])
+    rows = [(1, "a"), (2, "a"), (1, "b"), (None, "c"), (None, "c"), (3, "d"), (3, "d"), (None, "a"), (4, " ".join(long)), (None, near), (4, near)]
+    left = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(2, "a"), (1, "b"), (None, "c"), (3, "d"), rows[8], rows[10]])
+    rows = [(5, rows[8][1]), (4, near), (None, near), (4, "unlike"), (None, "other"), (None, "other")]
+    left = corpus_pipeline.dissimilar_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(4, near), (4, "unlike"), (None, "other")])
+
+
 def test_repeated_passages_go(documents, nothing):
     seen, want = {}, {}
     for i, text in texts():
