@@ -32,9 +32,15 @@ def without_copies(docs: DataFrame, groups: DataFrame, staying: Column) -> DataF
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on ``labels``, scores 0.7 or more."""
+    """Documents that the quality classifier, trained on ``labels``, scores 0.7 or more.
+
+    All documents stay when no label can be learned from: none is 0 or 1, outside the held-out
+    quarter and of one of the documents.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~quality.held_out())
     model = quality.fit_quality(docs, labels)
+    if not model.any():  # nothing was learned
+        return keyed(docs)
     return keyed(quality.score_quality(docs, model, score_col="_quality").where(F.col("_quality") >= LEAST_QUALITY).drop("_quality"))
 
 

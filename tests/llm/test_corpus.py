@@ -195,6 +195,14 @@ def test_quality_on_held_out_documents(spark):
     assert quality.score_quality(frame, quality.fit_quality(frame, labels.limit(0))).where("score <> 0.5").count() == 0
 
 
+def test_all_documents_stay_without_usable_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    held_out = [r.doc_id for r in docs.where(quality.held_out()).collect()]
+    for name, labels in {"none": [], "nulls": [(1, None), (None, 1)], "held-out": [(i, 1) for i in held_out]}.items():
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / name / "labels.parquet"))
+        assert corpus_pipeline.good_documents(spark, docs, str(tmp_path / name)).count() == 20
+
+
 def test_long_words_count_whole(monkeypatch):
     monkeypatch.setattr(quality, "SLICE", 100)
     word = random.Random(6).randbytes(1234).translate(None, b" \t\n\r\v\f")
