@@ -83,6 +83,11 @@ def encoded_texts(encode: ChunkEncoder, batches: Iterator[pa.RecordBatch]) -> It
 @lru_cache(maxsize=2)
 def library_encoder(definition: str) -> ChunkEncoder:
     """Encoder by the ``tokenizers`` library from a tokenizer's JSON definition; no special tokens."""
+    return ChunkEncoder(library_encode(definition))
+
+
+def library_encode(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """Strings to their ids, as bytes of unsigned 32-bit integers."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
@@ -107,4 +112,4 @@ def library_encoder(definition: str) -> ChunkEncoder:
             coded[i] = array("I", found.ids).tobytes()
         return coded
 
-    return ChunkEncoder(encode)
+    return encode
