@@ -52,7 +52,7 @@ def mix_documents(documents: DataFrame, weight: str = CYCLE, share: float = 1.5,
     have a target of 0 and give nothing. An empty table gives an empty result.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    sized = documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    sized = staged(documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size")), "document-sizes")
     by_source = F.col("source").asc_nulls_last()
     ranked = numbered(sized, [by_source, "size", F.xxhash64("id"), "id"])
     held = ranked.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first"))
