@@ -33,7 +33,7 @@ REMEMBERED = 150_000  # parts of up to 64 characters that one Python worker reme
 CUT = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"
 
-Alignment = tuple[int, int, int, str, bytes]
+Alignment = tuple[int, int, str, bytes]  # tokens of A and of B, groups, links
 
 
 def byte_level_entries(definition: str) -> dict[int, bytes]:
@@ -51,20 +51,22 @@ def piece_entries(model: SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(SPACE, " ").encode() for i, piece in enumerate(pieces)]
 
 
-def align(a: list[int], b: list[int], a_sizes: dict[int, int], b_sizes: list[int]) -> tuple[str, bytes, int]:
-    """Groups written as ``a1,a2|b1;a3|b2,b3``, the codes of the linked pairs, and how many groups there are.
+def align(a: list[int], b: list[int], a_sizes: dict[int, int], b_sizes: list[int], names: list[str]) -> tuple[str, bytes]:
+    """Groups written as ``a1,a2|b1;a3|b2,b3``, and the codes of the linked pairs; ``names`` has every id as text.
 
     The last tokens of a group end together and are a link, coded ``a * 2**32 + b``.
     """
-    ends_a = dict(zip(accumulate(map(a_sizes.__getitem__, a)), count(1)))
-    ends_b = dict(zip(accumulate(map(b_sizes.__getitem__, b)), count(1)))
+    ends_a = dict(zip(accumulate([a_sizes[i] for i in a]), count(1)))
+    ends_b = dict(zip(accumulate([b_sizes[i] for i in b]), count(1)))
+    named_a, named_b = [names[i] for i in a], [names[i] for i in b]
     groups, links, at_a, at_b = [], [], 0, 0
     for end in sorted(ends_a.keys() & ends_b.keys()):
         to_a, to_b = ends_a[end], ends_b[end]
-        groups.append(f"{','.join(map(str, a[at_a:to_a]))}|{','.join(map(str, b[at_b:to_b]))}")
+        groups.append((named_a[at_a] if to_a - at_a == 1 else ",".join(named_a[at_a:to_a])) + "|"
+                      + (named_b[at_b] if to_b - at_b == 1 else ",".join(named_b[at_b:to_b])))
         links.append(a[to_a - 1] << 32 | b[to_b - 1])
         at_a, at_b = to_a, to_b
-    return ";".join(groups), array("q", links).tobytes(), len(groups)
+    return ";".join(groups), array("q", links).tobytes()
 
 
 class Aligner:
@@ -73,15 +75,16 @@ class Aligner:
     def __init__(self, definition: str, model: bytes):
         self._encode, self._model = library_encode(definition), SentencePieceProcessor(model_proto=model)
         self._a, self._b = byte_level_entries(definition), piece_entries(self._model)
-        self._sizes = {i: len(entry) for i, entry in self._a.items()}, list(map(len, self._b))
+        self._about = ({i: len(entry) for i, entry in self._a.items()}, list(map(len, self._b)),
+                       list(map(str, range(max(*self._a, len(self._b)) + 1))))
         self._known: dict[str, Alignment | None] = {}
 
     def _aligned(self, parts: list[str]) -> Iterator[Alignment | None]:
-        for part, a, b in zip(parts, self._encode([f" {part}" for part in parts]), self._model.encode(parts, num_threads=1)):
-            a, whole = array("I", a).tolist(), f" {part}".encode()
-            if b"".join(map(self._a.__getitem__, a)) == whole == b"".join(map(self._b.__getitem__, b)):
-                groups, links, n = align(a, b, *self._sizes)
-                yield len(a), len(b), n, groups, links
+        spaced = [f" {part}" for part in parts]
+        for part, a, b in zip(spaced, self._encode(spaced), self._model.encode(parts, num_threads=1)):
+            a = array("I", a).tolist()
+            if b"".join([self._a[i] for i in a]) == part.encode() == b"".join([self._b[i] for i in b]):
+                yield len(a), len(b), *align(a, b, *self._about)
             else:
                 yield None
 
@@ -99,8 +102,8 @@ class Aligner:
     def _joined(parts: list[Alignment | None]) -> Alignment | None:
         if not parts or None in parts:
             return None
-        a, b, n, groups, links = zip(*parts)
-        return sum(a), sum(b), sum(n), ";".join(groups), b"".join(links)
+        a, b, groups, links = zip(*parts)
+        return sum(a), sum(b), ";".join(groups), b"".join(links)
 
 
 @lru_cache(maxsize=1)
@@ -130,11 +133,11 @@ def align_tokens(documents: DataFrame, folder: str | None = None, id_col: str =
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                found = [alignment or (0, 0, 0, "", b"") for alignment in align_texts(part.column(1).to_pylist())]
-                n_a, n_b, n_groups, groups, links = zip(*found)
+                found = [alignment or (0, 0, "", b"") for alignment in align_texts(part.column(1).to_pylist())]
+                n_a, n_b, groups, links = zip(*found)
                 ends = np.cumsum([0, *map(len, links)], dtype=np.int32) // 8
                 codes = pa.array(np.frombuffer(b"".join(links), np.int64))
-                columns = [part.column(0), *map(pa.array, (n_a, n_b, n_groups, groups)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), codes)]
+                columns = [part.column(0), *map(pa.array, (n_a, n_b, np.diff(ends), groups)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), codes)]
                 yield pa.RecordBatch.from_arrays([column.cast(kind) for column, kind in zip(columns, out.types)], schema=out)
 
     return rows.mapInArrow(run, schema)
