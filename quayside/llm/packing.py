@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from quayside.llm.chunks import encoded_texts, library_encoder
 from quayside.llm.staging import staged
 
-PLACES = "length int, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset int"
+PLACES = ["length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset"]
 
 
 def match_gaps(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -109,7 +109,8 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, tokenizer_file: s
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = held.select("part", "length", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
     counts = {r["length"]: r["n"] for r in held.groupBy("length").agg(F.sum("held").alias("n")).collect()}  # at most `capacity` rows
-    places = spark.createDataFrame(match_gaps(counts, capacity), PLACES)
+    # Built from Arrow, the table needs no Python workers; rows given as a list would start a second set of them.
+    places = spark.createDataFrame(pa.table([pa.array(column) for column in zip(*match_gaps(counts, capacity))] or [pa.array([], pa.int64())] * len(PLACES), PLACES))
     ranked = pieces.join(before, ["part", "length"]).withColumn("rank", F.col("rank") + F.col("before"))
     within = (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
     nth = F.col("rank") - F.col("first_rank")

@@ -155,21 +155,21 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 def score_quality(documents: DataFrame, model: np.ndarray, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``documents`` with ``score_col``, the chance that the text is good; null and empty texts get the bias alone."""
     weights = documents.sparkSession.sparkContext.broadcast(model.astype(np.float32))  # one number per bucket
-    rows = documents.drop(score_col).withColumn("_text", F.col(text_col).cast("binary"))
-    schema = T.StructType([*rows.schema[:-1], T.StructField(score_col, T.DoubleType())])
-    out = to_arrow_schema(schema)
+    rows = documents.drop(score_col)
+    schema = T.StructType([*rows.schema, T.StructField(score_col, T.DoubleType())])
+    out, at = to_arrow_schema(schema), rows.columns.index(rows.select(text_col).columns[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_scores, repeated, bias = WordScores(weights.value), float(weights.value[REPEATED]), float(weights.value[-1])
         for batch in batches:
             logits = []
-            for text in batch.column(batch.num_columns - 1):
+            for text in batch.column(at).cast(pa.binary()):
                 words = (text.as_py() or b"").split()
                 repeats = sum(map(eq, words, words[1:]))
                 total = sum(map(word_scores.__getitem__, words)) + repeats * repeated
                 logits.append(total / max(1, len(words) + repeats) + bias)
             scores = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], schema=out)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], schema=out)
 
     return rows.mapInArrow(run, schema)
 

@@ -288,3 +288,11 @@ def test_packing_places_every_piece_once(documents, nothing):
         ends = np.cumsum([length for _, length in sorted(places)])
         assert [at for at, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 256
     assert packing.pack_documents(nothing).count() == 0
+
+
+def test_quality_scores_leave_other_columns_alone(spark):
+    """Also where a column has a name that could serve inside."""
+    rows = [(1, "good words", 5), (2, None, None)]
+    model = np.zeros(quality.BUCKETS + 2, np.float32)
+    scored = quality.score_quality(spark.createDataFrame(rows, "_text int, text string, other int"), model)
+    assert [tuple(r) for r in scored.orderBy("_text").collect()] == [(*row, 0.5) for row in rows]
