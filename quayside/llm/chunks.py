@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 
 #: Parts that one Python worker remembers between batches (about 60 MB).
 REMEMBERED = 200_000
-ROWS = 2048
+ROWS = 1024
+TOGETHER = 128  # texts that the library encodes at once; its results are many times larger than the ids
 
 #: A word of plain letters and the punctuation behind it: two tokens' worth of text for any pattern used here.
 PLAIN = re.compile(r"( ?)([A-Za-z]+)([!-/:-@\[-`{-~]*)")
@@ -107,9 +108,10 @@ def library_encode(definition: str) -> Callable[[list[str]], list[bytes]]:
             else:
                 others.append(len(coded))
                 coded.append(b"")
-        encoded = tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
-        for i, found in zip(others, encoded):
-            coded[i] = array("I", found.ids).tobytes()
+        for at in range(0, len(others), TOGETHER):
+            some = others[at:at + TOGETHER]
+            for i, found in zip(some, tokenizer.encode_batch_fast([texts[i] for i in some], add_special_tokens=False)):
+                coded[i] = array("I", found.ids).tobytes()
         return coded
 
     return encode
