@@ -28,11 +28,10 @@ WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
 """
 
 
-def _watermarked(where: str = "TRUE") -> str:
-    return f"""
+WATERMARKED = f"""
 SELECT *, max(event_time) OVER (ORDER BY publish_time, message_id
   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_time
-FROM ({EVENTS}) WHERE {where}
+FROM ({EVENTS})
 """
 
 
@@ -41,7 +40,7 @@ def _windows(size: int, hop: int, where: str = "TRUE") -> str:
 SELECT *, to_timestamp(ws) AS window_start, to_timestamp(ws + {size}) AS window_end
 FROM (SELECT *, unnest(range(CAST((floor((epoch(event_time) - {size}) / {hop}) + 1) * {hop} AS BIGINT),
                              CAST(floor(epoch(event_time) / {hop}) * {hop} + 1 AS BIGINT), {hop})) AS ws
-      FROM ({_watermarked(where)}))
+      FROM ({WATERMARKED}) WHERE {where})
 """
 
 

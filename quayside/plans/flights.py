@@ -13,6 +13,9 @@ parsed once into ``VARIANT`` and read with typed, type-checked paths.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from quayside.functions.time import iso_weekday, utc_hour
 from quayside.operators import windows as W
 from quayside.operators.dedup import keep_greatest
 from quayside.operators.joins import as_of_join, interval_join, validity_intervals
-from quayside.operators.stream_time import prior_max
+from quayside.operators.stream_time import DEFAULT_OFFSET_BUCKET, prior_max
 from quayside.sources.storage import checkpoint_root
 from quayside.sources.tables import ddl_schema, read_table
 
@@ -309,6 +312,28 @@ def _decide_late_records(gap_s: int):
     return decide
 
 
+def _replay(gap_s: int):
+    """Records by key, partition and offset (time ``t``, stream time ``s``), replayed one by one.
+
+    A key's sessions are kept as sorted starts and ends, more than a gap apart, so those that a
+    record touches are neighbours.
+    """
+    def kept(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, starts, ends = None, [], []
+        for pdf in frames:
+            rows = []
+            for key, part, off, t, s in pdf[["key", "partition", "offset", "t", "s"]].itertuples(index=False, name=None):
+                if key != current:
+                    current, starts, ends = key, [], []
+                lo, hi = bisect_left(ends, t - gap_s), bisect_right(starts, t + gap_s)
+                start, end = min([t, *starts[lo:hi]]), max([t, *ends[lo:hi]])
+                if pd.isna(s) or end >= s:
+                    starts[lo:hi], ends[lo:hi] = [start], [end]
+                    rows.append((part, off))
+            yield pd.DataFrame(rows, columns=["partition", "offset"])
+    return kept
+
+
 def velocity_sessions(clean: DataFrame, gap_s: int = 600) -> DataFrame:
     """Velocity statistics per aircraft session (records at most ``gap_s`` apart), with no
     grace for late records.
@@ -320,9 +345,13 @@ def velocity_sessions(clean: DataFrame, gap_s: int = 600) -> DataFrame:
     the same key at exactly the stream time; every other late record is dropped in the JVM.
     The remaining late records are decided in arrival order per key in Python, from the
     late records and the on-time session bounds near them - session summaries, not records.
+
+    That holds for keys whose records share a partition. The others, which a topic keyed by
+    aircraft does not have, are replayed record by record as a sorted stream.
     """
     timed = timed_states(clean)
-    timed = prior_max(timed, "last_contact", ["partition", "offset"], ["key"], out="key_before")
+    arrival = F.col("partition").cast("bigint") * F.lit(1 << 40) + F.floor(F.col("offset") / F.lit(DEFAULT_OFFSET_BUCKET))
+    timed = prior_max(timed, "last_contact", ["partition", "offset"], ["key"], arrival, out="key_before")
     # Both stream times feed three branches below; a reliable checkpoint (in the session's
     # checkpoint folder) computes the parse and the two running maxima once.
     checkpoint_root(clean.sparkSession)
@@ -333,6 +362,10 @@ def velocity_sessions(clean: DataFrame, gap_s: int = 600) -> DataFrame:
     undecided = ~on_time & (F.col("key_before") == s)
     base = timed.select("key", "partition", "offset", "velocity", F.col("last_contact").alias("t"),
                         s.alias("s"), on_time.alias("on_time"), undecided.alias("candidate"))
+    spread = base.groupBy("key").agg((F.min("partition") < F.max("partition")).alias("spread")).where("spread").select("key")
+    scattered, base = base.join(spread, "key", "left_semi"), base.join(spread, "key", "left_anti")
+    replayed = scattered.join(scattered.repartition("key").sortWithinPartitions("key", "partition", "offset")
+                                       .mapInPandas(_replay(gap_s), SESSION_DECISION), ["partition", "offset"], "left_semi")
     kept = base.where("on_time")
     late = base.where("candidate")
     bounds = (W.sessions(kept, "key", "t", gap_s)
@@ -346,7 +379,7 @@ def velocity_sessions(clean: DataFrame, gap_s: int = 600) -> DataFrame:
                                          F.lit(None).cast("bigint").alias("offset"), "a", "b")))
     decided = rows.groupBy("key").applyInPandas(_decide_late_records(gap_s), SESSION_DECISION)
     rescued = late.join(decided, ["partition", "offset"], "left_semi")
-    return W.sessions(kept.unionByName(rescued), "key", "t", gap_s)
+    return W.sessions(kept.unionByName(rescued).unionByName(replayed), "key", "t", gap_s)
 
 
 # --------------------------------------------------------------------------------------

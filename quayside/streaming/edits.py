@@ -81,10 +81,11 @@ class BranchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         b = self.branch
-        events = batch.where(F.col("type") == "edit") if b.edits_only else batch
+        events = E.with_watermark(batch, self._carried(spark, batch_id))  # messages of every type move it
+        if b.edits_only:
+            events = events.where(F.col("type") == "edit")
         events = events.withColumn(b.entity, F.coalesce(b.entity, F.lit(E.UNKNOWN)))
-        carried = self._carried(spark, batch_id)
-        counted = E.windowed(E.with_watermark(events, carried), b.size_s, b.hop_s, b.lateness_s)
+        counted = E.windowed(events, b.size_s, b.hop_s, b.lateness_s)
         partial = (counted.groupBy(F.col(b.entity).alias("entity"), "window_start", "window_end")
                           .agg(F.count(F.lit(1)).alias("edit_count"))
                           .withColumn("window_date", F.to_date("window_start"))
@@ -97,7 +98,7 @@ class BranchWriter:
         # own files, and the totals below read only the days of windows this batch touched.
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("window_date", "batch_id").parquet(f"{self.root}/partials"))
-        mark = events.agg(F.max("event_time")).collect()[0][0]
+        mark = batch.agg(F.max("event_time")).collect()[0][0]
         marks = spark.createDataFrame([(mark, batch_id)], WATERMARK_SCHEMA)
         sinks.overwrite_partitions(marks, f"{self.root}/watermarks", "batch_id")
         partials = (spark.read.schema(PARTIAL_SCHEMA).parquet(f"{self.root}/partials")

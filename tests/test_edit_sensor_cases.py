@@ -66,6 +66,17 @@ def test_top_domains_rank_ties_by_name(spark):
         (1, "c.x", 2), (2, "a.x", 1), (3, "b.x", 1), (4, "d.x", 1), (5, "e.x", 1)]
 
 
+def test_uploads_move_the_watermark_of_edits(spark):
+    """An upload far ahead makes the edit behind it late in every count; both are made up for the test."""
+    upload = json.dumps({"meta": {"dt": "2025-06-02T01:00:00Z"}, "type": "log", "log_type": "upload"})
+    first = message(1, 10)
+    rows = [first, ("m1a", upload, first[2] + dt.timedelta(microseconds=1)), message(2, 20)]
+    events = edits.parse_events(spark.createDataFrame(rows, MESSAGES))
+    assert {r.edit_count for r in edits.article_counts(events).collect()} == {1}
+    assert [(r.human_edits, r.bot_edits) for r in edits.bot_ratio(events).collect()] == [(1, 0)]
+    assert [r.edit_count for r in edits.top_human_domains(events).collect()] == [1]
+
+
 def test_stream_job_resumes_to_batch_result(spark):
     folder = data_dir("sf0.001")
     msgs = read_table(spark, folder, "edit_messages")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,6 +183,23 @@ def sequential_sessions(rows, gap=600):
     return sorted((k, s[0], s[1], s[2]) for k, ss in sessions.items() for s in ss)
 
 
+CLEAN_RECORD = "partition int, offset long, key string, last_contact long, velocity double"
+
+
+def test_sessions_of_keys_in_several_partitions(spark):
+    """Made-up records: a late one joins a session that another partition began, and random arrivals."""
+    rng = random.Random(4)
+    rows = [(0, 0, "B", 5000, 1.0), (0, 1, "A", 5000, 1.0), (1, 0, "B", 4600, 1.0), (1, 1, "A", 4500, 1.0)]
+    got = {r.key: r.record_count for r in flights.velocity_sessions(spark.createDataFrame(rows, CLEAN_RECORD)).collect()}
+    assert got == {"A": 2, "B": 2}
+    rows = [(part, off, rng.choice("CDEF") + ("" if part % 2 else str(part)), rng.randint(0, 20) * 300 + 60 * off, 1.0)
+            for part in range(4) for off in range(80)]
+    rows += [(part, 100 + off, "G", rng.randint(0, 9000), 1.0) for part in range(4) for off in range(60)]
+    got = sorted((r.key, int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.record_count)
+                 for r in flights.velocity_sessions(spark.createDataFrame(rows, CLEAN_RECORD)).collect())
+    assert got == sequential_sessions(rows)
+
+
 def test_sessions_match_arrival_order_brute_force(spark):
     clean = flights.clean_state_vectors(read_table(spark, data_dir("sf0.01"), "state_messages"))
     rows = [(r.partition, r.offset, r.key, r.last_contact, r.velocity) for r in clean.collect()]
