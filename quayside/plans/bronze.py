@@ -129,3 +129,13 @@ def append_silver_partition(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "order_payments")
     append_by_day(spark, table, rows)
     return spark.table(table)
+
+
+def land_reference_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the newest geolocation extract again as the snapshot of 2025-01-06, beside the snapshots already stored."""
+    root = f"{run_folder(spark, 'land-reference')}/zip_geolocation"
+    stored = read_table(spark, folder, "zip_geolocation")
+    sinks.overwrite_partitions(stored, root, DAY)
+    newest = stored.agg(F.max(DAY)).first()[0]
+    landing.land_snapshot(stored.where(F.col(DAY) == F.lit(newest)), root, dt.datetime(2025, 1, 6, 3, tzinfo=dt.timezone.utc), "_ingested_at")
+    return spark.read.parquet(root)

@@ -92,3 +92,13 @@ SELECT 'domain' AS branch, server_name AS entity, window_start, window_end, edit
 UNION ALL
 SELECT 'article', title_url, window_start, window_end, edit_count FROM ({VIRAL_ARTICLES})
 """
+
+DOMAIN_COUNT_AUDIT = f"""
+WITH full_counts AS (
+  SELECT coalesce(server_name, 'unknown') AS server_name, time_bucket(INTERVAL 1 MINUTE, event_time) AS minute, count(DISTINCT message_id) AS n
+  FROM ({EVENTS}) GROUP BY 1, 2
+)
+SELECT f.server_name, to_timestamp(epoch(minute)) AS window_start, n AS full_count, coalesce(edit_count, 0) AS streamed_count,
+  n - coalesce(edit_count, 0) AS difference
+FROM full_counts f LEFT JOIN ({TRENDING_DOMAINS}) t ON t.server_name = f.server_name AND epoch(t.window_start) = epoch(minute)
+"""

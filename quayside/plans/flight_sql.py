@@ -188,3 +188,53 @@ SELECT flight_partition, flight_offset, state_partition, state_offset, f_icao24
 FROM ({PAIRS})
 """
 TELEMETRY_TAP = "SELECT key, value, timestamp, partition, \"offset\" FROM state_messages"
+
+FLIGHT_TRACK_SUMMARY = f"""
+WITH flights AS (
+  SELECT DISTINCT ON (icao24, "firstSeen") * FROM ({FLIGHTS}) WHERE valid
+  ORDER BY icao24, "firstSeen", timestamp DESC, "offset" DESC, partition DESC
+),
+points AS (
+  SELECT DISTINCT ON (icao24, last_contact) * FROM ({CLEAN}) ORDER BY icao24, last_contact, "offset" DESC, partition DESC
+),
+met AS (
+  SELECT f.icao24, f."firstSeen", p.last_contact, geo_altitude, velocity, radians(latitude) AS lat, radians(longitude) AS lon,
+    lag(radians(latitude)) OVER flight AS lat0, lag(radians(longitude)) OVER flight AS lon0
+  FROM flights f JOIN points p ON p.icao24 = f.icao24 AND p.last_contact BETWEEN f."firstSeen" AND f."lastSeen"
+  WINDOW flight AS (PARTITION BY f.icao24, f."firstSeen" ORDER BY p.last_contact)
+),
+flown AS (
+  SELECT icao24, "firstSeen", count(*) AS n, max(geo_altitude) AS top, avg(velocity) AS speed,
+    sum(2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((lat - lat0) / 2), 2) + cos(lat0) * cos(lat) * pow(sin((lon - lon0) / 2), 2))))) FILTER (WHERE lat0 IS NOT NULL) AS km
+  FROM met GROUP BY 1, 2
+)
+SELECT f.icao24, f."firstSeen" AS first_seen, f."lastSeen" AS last_seen, f."estDepartureAirport" AS departure_airport,
+  f."estArrivalAirport" AS arrival_airport, coalesce(n, 0) AS point_count, coalesce(km, 0.0) AS track_km, top AS max_altitude, speed AS avg_velocity
+FROM flights f LEFT JOIN flown w ON w.icao24 = f.icao24 AND w."firstSeen" = f."firstSeen"
+"""
+
+_RULES = {"json_object": "json_valid(value) AND json_type(value) = 'OBJECT'",
+          "icao24": "json_type(value, '$.icao24') = 'VARCHAR' AND length(value ->> '$.icao24') > 0"}
+for _f in ("firstSeen", "estDepartureAirport", "lastSeen", "estArrivalAirport", "callsign", *_INT32):
+    _RULES[_f] = next(part for part in _ok_parts if f"$.{_f}'" in part)
+
+FLIGHT_QUARANTINE = f"""
+SELECT * FROM (
+  SELECT partition, "offset", key, value, timestamp,
+    CASE {" ".join(f"WHEN NOT coalesce({rule}, false) THEN '{name}'" for name, rule in _RULES.items())} END AS failed_rule
+  FROM flight_messages
+) WHERE failed_rule IS NOT NULL
+"""
+
+PUBLISH_FLIGHT_RESPONSES = f"""
+SELECT CAST(floor(epoch(timestamp) / 3600) * 3600 - 3600 AS BIGINT) AS request_begin, CAST(floor(epoch(timestamp) / 3600) * 3600 AS BIGINT) AS request_end,
+  icao24 AS key, * EXCLUDE (partition, "offset", key, timestamp, valid, icao24)
+FROM ({FLIGHTS}) WHERE valid
+"""
+
+TELEMETRY_BATCH_METRICS = f"""
+SELECT to_timestamp(floor(epoch(m.timestamp) / 3600) * 3600) AS batch_start, count(*) AS records, count(*) FILTER (WHERE m.key IS NULL) AS null_keys,
+  count(*) FILTER (WHERE c."offset" IS NULL) AS unusable
+FROM state_messages m LEFT JOIN (SELECT DISTINCT partition, "offset" FROM ({CLEAN})) c ON c.partition = m.partition AND c."offset" = m."offset"
+GROUP BY 1
+"""

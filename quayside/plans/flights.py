@@ -67,16 +67,11 @@ def _kind_ok(kind: Column, json_type: str) -> Column:
 # Cleaning
 # --------------------------------------------------------------------------------------
 
-def clean_state_vectors(raw: DataFrame, keep_timestamp: bool = False, contract_defaults: bool = False) -> DataFrame:
-    """Typed state vectors from raw position arrays; unusable records are dropped.
+CONTRACT_DEFAULTS = {11: 0.0, 13: -1.0}
 
-    Dropped: not a JSON array, fewer than 14 slots, a read slot of the wrong JSON type, or
-    a null in a required slot. Callsign is trimmed of spaces, tabs and line breaks (null
-    gives ``UNKNOWN``), velocity null gives 0.0, last contact drops its fraction, and the
-    emitter category code becomes its label. With ``contract_defaults`` a null vertical
-    rate or altitude takes the clean contract's default (0.0, -1.0) instead of dropping
-    the record.
-    """
+
+def state_slots(raw: DataFrame, contract_defaults: bool = False) -> DataFrame:
+    """Raw state records with their parsed value, the type of every slot that is read, and ``_usable``: whether all are as required."""
     parsed = J.with_parsed(raw, "value", "_v", [c for c in TOPIC_COLUMNS if c != "value"])
     # The slot types are computed once per record, behind a second generator for the
     # same reason as the parse (the filter below reads each of them several times).
@@ -85,15 +80,28 @@ def clean_state_vectors(raw: DataFrame, keep_timestamp: bool = False, contract_d
     # Path $[13] exists only in an array of at least 14 elements (an object or a scalar has
     # no index paths), so this one test covers "is an array" and "is long enough".
     ok = F.col(f"_k{MIN_STATE_SLOTS - 1}").isNotNull()
-    defaulted = {11: 0.0, 13: -1.0} if contract_defaults else {}
+    defaulted = CONTRACT_DEFAULTS if contract_defaults else {}
     for i, (_, json_type, nullable) in STATE_SLOTS.items():
         kind = F.col(f"_k{i}")
         is_null = kind.isNull() | (kind == "VOID")
         ok = ok & (is_null | _kind_ok(kind, json_type))
         if not nullable and i not in defaulted:
             ok = ok & ~is_null
-    v = F.col("_v")
-    kept = kinds.where(F.coalesce(ok, F.lit(False)))
+    return kinds.withColumn("_usable", F.coalesce(ok, F.lit(False)))
+
+
+def clean_state_vectors(raw: DataFrame, keep_timestamp: bool = False, contract_defaults: bool = False) -> DataFrame:
+    """Typed state vectors from raw position arrays; unusable records are dropped.
+
+    Dropped: not a JSON array, fewer than 14 slots, a read slot of the wrong JSON type, or
+    a null in a required slot. Callsign is trimmed of spaces, tabs and line breaks (null
+    gives ``UNKNOWN``), velocity null gives 0.0, last contact drops its fraction, and the
+    emitter category code becomes its label. With ``contract_defaults`` a null vertical
+    rate or altitude takes the clean contract's default (0.0, -1.0) instead of dropping
+    the record.
+    """
+    kept = state_slots(raw, contract_defaults).where("_usable")
+    v, defaulted = F.col("_v"), CONTRACT_DEFAULTS if contract_defaults else {}
 
     def number(i: int) -> Column:
         return F.variant_get(v, f"$[{i}]", "double")
@@ -400,37 +408,51 @@ def validate_flights(raw: DataFrame) -> DataFrame:
     ``icao24`` is a non-empty string, whose times are integers and distances and counts
     32-bit integers (a number written as text is invalid), and whose airports and callsign
     are strings, null or absent; unknown fields are ignored. Valid rows carry the typed
-    fields as sent; rejected rows have ``valid`` false, null fields and the first rule they
-    broke in ``rejected_because``."""
+    fields as sent; rejected rows have ``valid`` false, null fields and in ``failed_rule``
+    ``json_object`` or the first of the contract's fields that breaks its rule."""
     parsed = J.with_parsed(raw, "value", "_v", ["partition", "offset", "key", "timestamp", "value"])
     v = F.col("_v")
-    rules = [("not a JSON object", J.is_object(v)),
-             ("icao24 is not a non-empty string", (J.json_kind(v, "$.icao24") == "STRING")
-              & (F.length(F.variant_get(v, "$.icao24", "string")) > 0))]
-    for f in FLIGHT_INT64:
-        rules.append((f"{f} is not an integer", J.json_kind(v, f"$.{f}") == "BIGINT"))
-    for f in FLIGHT_INT32:
-        val = F.try_variant_get(v, f"$.{f}", "bigint")
-        rules.append((f"{f} is not a 32-bit integer",
-                      (J.json_kind(v, f"$.{f}") == "BIGINT") & val.between(-(1 << 31), (1 << 31) - 1)))
-    for f in FLIGHT_STRINGS:
+
+    def rule(f: str) -> Column:
         kind = J.json_kind(v, f"$.{f}")
-        rules.append((f"{f} is not a string", kind.isNull() | kind.isin("STRING", "VOID")))
+        if f == "icao24":
+            return (kind == "STRING") & (F.length(F.variant_get(v, "$.icao24", "string")) > 0)
+        if f in FLIGHT_STRINGS:
+            return kind.isNull() | kind.isin("STRING", "VOID")
+        if f in FLIGHT_INT64:
+            return kind == "BIGINT"
+        return (kind == "BIGINT") & F.try_variant_get(v, f"$.{f}", "bigint").between(-(1 << 31), (1 << 31) - 1)
+
+    rules = [("json_object", J.is_object(v)), *((f, rule(f)) for f in FLIGHT_COLUMNS)]
     reason = F.lit(None).cast("string")
-    for text, rule in reversed(rules):
-        reason = F.when(~F.coalesce(rule, F.lit(False)), F.lit(text)).otherwise(reason)
-    ok = reason.isNull()
+    for name, kept in reversed(rules):
+        reason = F.when(~F.coalesce(kept, F.lit(False)), F.lit(name)).otherwise(reason)
     typed = {
         "icao24": F.variant_get(v, "$.icao24", "string"),
         **{f: F.variant_get(v, f"$.{f}", "bigint") for f in FLIGHT_INT64},
         **{f: F.variant_get(v, f"$.{f}", "string") for f in FLIGHT_STRINGS},
         **{f: F.variant_get(v, f"$.{f}", "int") for f in FLIGHT_INT32},
     }
-    checked = parsed.withColumn("rejected_because", reason).withColumn("valid", F.col("rejected_because").isNull())
-    return checked.select("partition", "offset", "key", "timestamp", "value", "valid", "rejected_because",
+    checked = parsed.withColumn("failed_rule", reason).withColumn("valid", F.col("failed_rule").isNull())
+    return checked.select("partition", "offset", "key", "timestamp", "value", "valid", "failed_rule",
                           *[F.when(F.col("valid"), typed[c]).alias(c) for c in FLIGHT_COLUMNS])
 
 
+def flights_of_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flights of landed poll responses, and those that break the contract.
+
+    ``responses(request_begin, request_end, value)`` hold a JSON array of flights each. Flights are
+    published with their typed fields, keyed by aircraft; the others keep their value and the rule they fail.
+    """
+    each = F.posexplode(F.from_json("value", "array<string>"))
+    listed = responses.select("request_begin", "request_end", each.alias("offset", "value"))
+    asked = F.struct("request_begin", "request_end")  # rides along as the record's key
+    checked = validate_flights(listed.select(asked.alias("key"), "value", F.lit(0).alias("partition"), F.col("offset").cast("bigint"),
+                                             F.lit(None).cast("timestamp").alias("timestamp")))
+    published = checked.where("valid").select("key.*", F.col("icao24").alias("key"), *FLIGHT_COLUMNS[1:])
+    return published, checked.where("not valid").select("key.*", "value", "failed_rule")
+
+
 def flight_state_pairs(flights: DataFrame, clean: DataFrame, bound_s: int = 10_800) -> DataFrame:
     """Every (valid flight record, clean state record) pair with equal non-null keys and
     record times at most ``bound_s`` apart, bounds included."""

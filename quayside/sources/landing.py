@@ -62,7 +62,7 @@ def land_snapshot(extract: DataFrame, root: str, load_ts: dt.datetime, stamp_col
 def ingest_snapshots(tables: dict[str, DataFrame], root: str, now: dt.datetime | None = None,
                      stamp_column: str = "_ingested_at") -> dt.date:
     """Land whole extracts as today's snapshot, each row stamped with the ingestion time."""
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     for name, df in tables.items():
         land_snapshot(df, f"{root.rstrip('/')}/{name}", now, stamp_column)
     return now.date()

@@ -1,142 +1,51 @@
-"""The sensor change feed as a stream: each micro-batch is folded into a stored state table.
+"""The sensor change feed as a stream: the current table, whatever order changes arrive in.
 
-Both folds keep per-key state that makes replays harmless:
+Spark's state store holds what each sensor's later changes need, and every micro-batch writes
+the sensors it touched:
 
-* full-row state keeps the last insert-or-delete (a deletion stays as a marker) and the last
-  change; folding is a ``max_by`` over sequence numbers, so a replayed or out-of-order batch
-  changes nothing it should not;
-* relative (delta) state keeps the last applied sequence number; changes at or below it are
-  ignored, so a replayed update is never added twice.
-
-The state table is split into hash buckets of the key. A batch reads and rewrites only the
-buckets its keys fall in (copy-on-write per bucket), stored under its batch id; a small log
-of (bucket, batch id) says which version of each bucket is current. A batch replayed after
-a restart reads the versions before it and replaces its own earlier attempt.
+* with full-row updates that is the last insert-or-delete, which stays as a marker, and the last
+  change; both are maxima over sequence numbers, so late and repeated changes fall into place;
+* with relative updates it is the last insert-or-delete and every change after it, by sequence
+  number, so a change that arrives late is still added, and one that comes again is not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.operators import changes as C
 from quayside.plans import sensors as S
-from quayside.streaming.topics import read_files, start_batches
+from quayside.streaming.topics import UpdatedRows, newest_rows, read_files, start_batches
 
 KEY = "sensor_id"
-
-
-STATE_BUCKETS = 64
-
-
-class BucketedState:
-    """A keyed state table stored as (bucket, batch_id) partitions plus a version log."""
-
-    def __init__(self, root: str, buckets: int = STATE_BUCKETS):
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
-
-    def _log(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(f"{self.root}/log")
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    def read(self, spark: SparkSession, before: int, buckets: list[int] | None = None) -> DataFrame | None:
-        """The current rows of ``buckets`` (all when None) as of the batches before ``before``."""
-        log = self._log(spark)
-        if log is None:
-            return None
-        log = log.where(F.col("batch_id") < before)
-        if buckets is not None:
-            log = log.where(F.col("bucket").isin(buckets))
-        current = log.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()
-        if not current:
-            return None
-        cond = None
-        for row in current:
-            one = (F.col("bucket") == row["bucket"]) & (F.col("batch_id") == row["batch_id"])
-            cond = one if cond is None else cond | one
-        return spark.read.parquet(f"{self.root}/state").where(cond).drop("bucket", "batch_id")
-
-    def write(self, spark: SparkSession, rows: DataFrame, batch_id: int, buckets: list[int]) -> None:
-        """Store the new contents of ``buckets`` as of ``batch_id``, then log them."""
-        out = rows.withColumn("bucket", self.bucket()).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id").parquet(f"{self.root}/state"))
-        log = spark.createDataFrame([(b, batch_id) for b in buckets], "bucket int, batch_id bigint")
-        (log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{self.root}/log"))
-
-    def touched(self, batch: DataFrame) -> list[int]:
-        return sorted(r[0] for r in batch.select(self.bucket()).distinct().collect())
-
-
-class FullRowFold:
-    """``foreachBatch`` folding full-row changes into the stored state."""
-
-    def __init__(self, path: str):
-        self.state = BucketedState(path)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        buckets = self.state.touched(batch)
-        if not buckets:
-            return
-        folded = C.fold_full_row_changes(batch, KEY, "seq", "op", S.VALUES)
-        prior = self.state.read(spark, batch_id, buckets)
-        state = folded if prior is None else C.merge_full_row_states(prior.unionByName(folded), KEY)
-        self.state.write(spark, state, batch_id, buckets)
-
-
-DELTA_COLUMNS = ["sensor_id", "device_type", "temperature", "op", "seq", "delta", "last_updated", "_base_updates"]
-
-
-class DeltaFold:
-    """``foreachBatch`` folding relative changes into the stored state. The stored live row
-    re-enters the fold as an opening insert (its temperature already includes its deltas);
-    a stored deletion re-enters as a delete, so later updates stay ignored."""
-
-    def __init__(self, path: str):
-        self.state = BucketedState(path)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        buckets = self.state.touched(batch)
-        if not buckets:
-            return
-        prior = self.state.read(spark, batch_id, buckets)
-        fresh = C.distinct_changes(batch, KEY, "seq").withColumn("_base_updates", F.lit(0).cast("bigint"))
-        if prior is not None:
-            fresh = (fresh.join(prior.select(KEY, F.col("last_seq").alias("_applied")), KEY, "left")
-                          .where(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied"))).drop("_applied"))
-            opening = prior.select(
-                KEY, "device_type", "temperature",
-                F.when(F.col("live"), F.lit("INSERT")).otherwise(F.lit("DELETE")).alias("op"),
-                F.when(F.col("live"), F.col("insert_seq")).otherwise(F.col("last_seq")).alias("seq"),
-                F.lit(None).cast(batch.schema["delta"].dataType).alias("delta"),
-                "last_updated", F.col("updates").alias("_base_updates"))
-            keys = fresh.select(KEY).distinct()
-            changes = opening.join(keys, KEY, "left_semi").unionByName(fresh.select(*DELTA_COLUMNS))
-            untouched = prior.join(keys, KEY, "left_anti")
-        else:
-            changes, untouched = fresh.select(*DELTA_COLUMNS), None
-        bounds = changes.groupBy(KEY).agg(F.max("seq").alias("last_seq"),
-                                          F.max(F.when(F.col("op") == "INSERT", F.col("seq"))).alias("insert_seq"))
-        live = C.relative_state(changes, KEY, "seq", "op", "temperature", "delta", ["device_type"], "last_updated",
-                                base_updates="_base_updates")
-        state = (bounds.join(live.withColumn("live", F.lit(True)), KEY, "left")
-                       .select(KEY, "device_type", "temperature", "updates", "last_updated", "last_seq",
-                               "insert_seq", F.coalesce("live", F.lit(False)).alias("live")))
-        if untouched is not None:
-            state = state.unionByName(untouched.select(*state.columns))
-        self.state.write(spark, state, batch_id, buckets)
+CHANGE = ["seq", "op", "temperature", "delta", "device_type", "last_updated"]
+DELTA_COLUMNS = ["sensor_id", "device_type", "temperature", "updates", "last_updated", "live"]
+DELTA_ROWS = "sensor_id string, device_type string, temperature decimal(5,2), updates bigint, last_updated timestamp, live boolean"
+DELTA_STATE = "seqs array<bigint>, ops array<string>, amounts array<decimal(5,2)>, device_type string, last_updated timestamp"
+
+
+def add_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One sensor's relative changes joined to those kept; only its last insert-or-delete and what follows it stay."""
+    changes = {}
+    if state.exists:
+        seqs, ops, amounts, device, stamp = state.get
+        changes = {seq: (op, amount, device, stamp) for seq, op, amount in zip(seqs, ops, amounts)}
+    for rows in batches:
+        for seq, op, temperature, delta, device, stamp in rows[CHANGE].itertuples(index=False, name=None):
+            amount = temperature if op == "INSERT" else delta
+            changes.setdefault(seq, (op, None if pd.isna(amount) else amount, device, stamp))
+    start = max((seq for seq, change in changes.items() if change[0] != "UPDATE"), default=min(changes))
+    seqs = sorted(seq for seq in changes if seq >= start)
+    ops, amounts, devices, stamps = zip(*map(changes.get, seqs))
+    state.update((seqs, list(ops), list(amounts), devices[0], stamps[-1]))
+    live = ops[0] == "INSERT"
+    total = sum(filter(None, amounts)) if live and amounts[0] is not None else None
+    yield pd.DataFrame([[key[0], devices[0], total, len(seqs) - 1, stamps[-1], live]], columns=DELTA_COLUMNS)
 
 
 def run_sensor_state(spark: SparkSession, changes: str, root: str, max_files_per_trigger: int | None = None,
@@ -144,10 +53,11 @@ def run_sensor_state(spark: SparkSession, changes: str, root: str, max_files_per
     """Start (or resume) both folds over a folder of change-feed files."""
     root = root.rstrip("/")
     feed = read_files(spark, changes, max_files_per_trigger=max_files_per_trigger)
-    queries = [start_batches(feed, FullRowFold(f"{root}/full_row"), f"{root}/checkpoints/full_row",
-                             available_now=available_now),
-               start_batches(feed, DeltaFold(f"{root}/delta"), f"{root}/checkpoints/delta",
-                             available_now=available_now)]
+    folds = {"full_row": C.fold_full_row_changes(feed, KEY, "seq", "op", S.VALUES),
+             "delta": feed.groupBy(KEY).applyInPandasWithState(add_changes, DELTA_ROWS, DELTA_STATE, "update",
+                                                               GroupStateTimeout.NoTimeout)}
+    queries = [start_batches(fold, UpdatedRows(f"{root}/{name}"), f"{root}/checkpoints/{name}", output_mode="update",
+                             available_now=available_now) for name, fold in folds.items()]
     if available_now:
         for q in queries:
             q.awaitTermination()
@@ -155,12 +65,10 @@ def run_sensor_state(spark: SparkSession, changes: str, root: str, max_files_per
 
 
 def current_sensors(spark: SparkSession, root: str) -> DataFrame:
-    """Live sensors of the full-row state."""
-    state = BucketedState(f"{root.rstrip('/')}/full_row").read(spark, 1 << 62)
-    return C.live_rows(state, KEY, S.VALUES)
+    """Live sensors after full-row updates."""
+    return C.live_rows(newest_rows(spark, f"{root.rstrip('/')}/full_row", KEY), KEY, S.VALUES)
 
 
 def delta_sensors(spark: SparkSession, root: str) -> DataFrame:
-    """Live sensors of the relative state."""
-    state = BucketedState(f"{root.rstrip('/')}/delta").read(spark, 1 << 62)
-    return state.where("live").select(KEY, "device_type", "temperature", "updates", "last_updated")
+    """Live sensors after relative updates."""
+    return newest_rows(spark, f"{root.rstrip('/')}/delta", KEY).where(F.col("live")).drop("live")

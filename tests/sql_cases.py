@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from quayside.plans import bronze, commerce, edit_sql, edits, flight_sql, flights, sensors
+from quayside.plans import bronze, commerce, edit_sql, edits, flight_sql, flights, sensors, tracks
 
 PLANS = Path(commerce.__file__).parent
 
@@ -29,6 +29,7 @@ COMMERCE = {
     "land_facts_by_event_day": (bronze.land_facts_by_event_day, sql_file("land_facts_by_event_day")),
     "land_child_facts_by_parent_day": (bronze.land_child_facts_by_parent_day, sql_file("land_child_facts_by_parent_day")),
     "land_dimension_snapshot": (bronze.land_dimension_snapshot, sql_file("land_dimension_snapshot")),
+    "land_reference_snapshot": (bronze.land_reference_snapshot, sql_file("land_reference_snapshot")),
     "incremental_partition_scan": (bronze.incremental_partition_scan, sql_file("incremental_partition_scan")),
     "read_touched_partitions": (bronze.read_touched_order_lines, sql_file("read_touched_partitions")),
     "read_table_as_of": (bronze.read_geolocation_as_of, sql_file("read_table_as_of")),
@@ -51,6 +52,7 @@ FLIGHTS = {
     "late_telemetry_drops": (flights.late_telemetry_drops, flight_sql.LATE_TELEMETRY_DROPS),
     "flight_contract_validation": (flights.flight_contract_validation, flight_sql.FLIGHT_CONTRACT_VALIDATION),
     "flight_state_pairs": (flights.flight_state_pairs_job, flight_sql.FLIGHT_STATE_PAIRS),
+    "flight_track_summary": (tracks.flight_track_summary, flight_sql.FLIGHT_TRACK_SUMMARY),
     "flight_feature_vectors": (flights.flight_feature_vectors, flight_sql.FLIGHT_FEATURE_VECTORS),
 }
 
@@ -61,11 +63,13 @@ EDITS = {
     "viral_articles": (edits.viral_articles, edit_sql.VIRAL_ARTICLES),
     "late_edit_drops": (edits.late_edit_drops, edit_sql.LATE_EDIT_DROPS),
     "bot_ratio": (edits.bot_ratio_job, edit_sql.BOT_RATIO),
+    "domain_count_audit": (edits.domain_count_audit_job, edit_sql.DOMAIN_COUNT_AUDIT),
     "top_human_domains": (edits.top_human_domains_job, edit_sql.TOP_HUMAN_DOMAINS),
 }
 
 SENSORS = {
     "sensor_current_state": (sensors.sensor_current_state, sql_file("sensor_current_state")),
     "sensor_delta_state": (sensors.sensor_delta_state, sql_file("sensor_delta_state")),
+    "sensor_history": (sensors.sensor_history, sql_file("sensor_history")),
     "sensor_device_summary": (sensors.sensor_device_summary, sql_file("sensor_device_summary")),
 }

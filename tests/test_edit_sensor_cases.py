@@ -157,3 +157,21 @@ def test_sensor_stream_with_replays_equals_batch(spark):
     got_delta = stream_sensors.delta_sensors(spark, os.path.join(root, "job"))
     dcols = ["sensor_id", "device_type", "temperature", "updates", "last_updated"]
     assert oracle.rows_of_spark(got_delta, dcols) == oracle.rows_of_spark(sensors.delta_state(feed), dcols)
+
+
+def test_sensor_stream_counts_changes_that_arrive_late(spark, tmp_path):
+    """Made-up changes, newest batch first and one batch twice, with a stop between."""
+    from quayside.streaming import sensors as stream_sensors
+    batches = [[change("a", "UPDATE", 3, "21.25", "-0.25"), change("b", "DELETE", 6), change("c", "INSERT", 9, "5.00")],
+               [change("a", "UPDATE", 2, "21.50", "1.50"), change("b", "INSERT", 4, "9.00"), change("c", "UPDATE", 8, "7.00", "2.00")],
+               [change("a", "INSERT", 1, "20.00"), change("c", "INSERT", 7, "1.00"), change("d", "UPDATE", 10, "5.00", "1.00")]]
+    source, root = str(tmp_path / "changes"), str(tmp_path / "job")
+    for n in (0, 1, 0, 2):
+        spark.createDataFrame(batches[n], CHANGES).coalesce(1).write.mode("append").parquet(source)
+        if n:
+            stream_sensors.run_sensor_state(spark, source, root, max_files_per_trigger=1)
+    feed = spark.createDataFrame([row for batch in batches for row in batch], CHANGES)
+    cols = ["sensor_id", "device_type", "temperature", "last_updated", "last_seq"]
+    assert oracle.rows_of_spark(stream_sensors.current_sensors(spark, root), cols) == oracle.rows_of_spark(sensors.current_state(feed), cols)
+    cols = ["sensor_id", "device_type", "temperature", "updates", "last_updated"]
+    assert oracle.rows_of_spark(stream_sensors.delta_sensors(spark, root), cols) == oracle.rows_of_spark(sensors.delta_state(feed), cols)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from table_folders import data_dir
 from quayside.plans import flights
 from quayside.sources.tables import read_table
+from quayside.streaming import flights as stream_flights
 
 TOPIC = "key string, value string, timestamp timestamp, partition int, offset bigint"
 T0 = dt.datetime(2024, 1, 7, 13, 0, 0)
@@ -95,10 +96,8 @@ def test_flight_contract(spark):
     checked = flights.validate_flights(spark.createDataFrame(rows, TOPIC)).collect()
     got = {r.offset: r.valid for r in checked}
     assert got == {0: True, 1: False, 2: False, 3: False, 4: True, 5: True}
-    reasons = {r.offset: r.rejected_because for r in checked}
-    assert reasons[1] == "firstSeen is not an integer"
-    assert reasons[2] == "estArrivalAirportHorizDistance is not a 32-bit integer"
-    assert reasons[3] == "icao24 is not a non-empty string"
+    reasons = {r.offset: r.failed_rule for r in checked}
+    assert [reasons[i] for i in (1, 2, 3)] == ["firstSeen", "estArrivalAirportHorizDistance", "icao24"]
     assert reasons[0] is None
 
 
@@ -271,18 +270,23 @@ def test_late_records_join_the_session_holding_stream_time(spark):
     assert [(s, n) for s, n, _ in got] == [(-50, 5)]
 
 
-def test_sliding_stream_equals_batch_when_in_order(spark, tmp_path):
-    from quayside.streaming import flights as stream_flights
-    base = 1_704_067_200
-    values = [state(contact=base + t, velocity=v) for t, v in WINDOW_INPUT]
-    clean = flights.clean_state_vectors(topic(spark, values), keep_timestamp=True)
-    source = str(tmp_path / "clean")
-    clean.coalesce(1).write.parquet(source)
-    stream = spark.readStream.schema(stream_flights.CLEAN_SCHEMA).parquet(source)
-    q = (stream_flights.sliding_stream(stream).writeStream.outputMode("update").format("memory")
-         .queryName("sliding_case").option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = spark.table("sliding_case")
-    final = got.groupBy("key", "window_start", "window_end").agg(F.max("record_count").alias("record_count"),
-                                                                F.max("avg_velocity").alias("avg_velocity"))
-    assert stats(final.collect()) == stats(flights.velocity_sliding(clean.drop("timestamp")).collect())
+def test_active_flights_stream_equals_batch(spark, tmp_path):
+    """Arrival slices, one of them late, with a stop between; a landed aircraft stays away when an older record arrives."""
+    raw = read_table(spark, data_dir("sf0.001"), "state_messages")
+    last = raw.agg(F.max("offset")).first()[0] + 1
+    extra = [state(icao="ffff01", contact=1_900_000_000, ground=True), state(icao="ffff01", contact=1_900_000_000)]
+    landed = topic(spark, extra[:1], start_offset=last + 9).withColumn("key", F.lit("ffff01"))
+    older = topic(spark, extra[1:], start_offset=last + 5).withColumn("key", F.lit("ffff01"))
+    flying = topic(spark, [state(icao="ffff02", contact=1_900_000_000)], start_offset=last + 7).withColumn("key", F.lit("ffff02"))
+    landed = landed.unionByName(flying)
+    source, root = str(tmp_path / "states"), str(tmp_path / "job")
+    slice_ = F.floor(F.col("offset") * 4 / last)
+    for n, part in enumerate([raw.where(slice_ == 0), raw.where(slice_ == 2), landed, raw.where(slice_ == 1), older, raw.where(slice_ == 3)]):
+        part.select(*raw.columns).write.mode("append").parquet(source)
+        if n in (2, 5):
+            stream_flights.run_active_flights(spark, source, root, max_files_per_trigger=1)
+    everything = raw.unionByName(landed.select(*raw.columns)).unionByName(older.select(*raw.columns))
+    got = stream_flights.airborne(spark, f"{root}/active")
+    want = flights.active_flights(flights.clean_state_vectors(everything))
+    assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
+    assert "ffff02" in {r.key for r in got.collect()}

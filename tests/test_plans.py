@@ -66,6 +66,6 @@ def test_stream_topology_matches_batch_for_clean_and_pairs(spark):
     assert clean_stream.count() == clean_batch.count()
     features = spark.read.parquet(os.path.join(root, "job", "features"))
     assert features.count() == flights.flight_feature_vectors(spark, folder).count()
-    quarantine = spark.read.parquet(os.path.join(root, "job", "quarantine"))
+    quarantine = stream_flights.quarantined(spark, os.path.join(root, "job"))
     rejected = flights.flight_contract_validation(spark, folder).where(~F.col("valid"))
     assert quarantine.count() == rejected.count()
