@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from quayside.plans import bronze, commerce, edit_sql, edits, flight_sql, flights, sensors, tracks
+from quayside.plans import bronze, commerce, edit_sql, edits, flight_sql, flights, report_sql, reports, sensors, tracks
 
 PLANS = Path(commerce.__file__).parent
 
@@ -73,3 +73,10 @@ SENSORS = {
     "sensor_history": (sensors.sensor_history, sql_file("sensor_history")),
     "sensor_device_summary": (sensors.sensor_device_summary, sql_file("sensor_device_summary")),
 }
+
+REPORTS = {
+    "customer_retention": (reports.customer_retention_report, report_sql.CUSTOMER_RETENTION),
+    "order_line_mart": (reports.order_line_mart_table, report_sql.ORDER_LINE_MART),
+    "dangling_keys": (reports.dangling_keys_report, report_sql.DANGLING_KEYS),
+    "edit_activity_cube": (reports.edit_activity_table, report_sql.EDIT_ACTIVITY_CUBE),
+}
