@@ -290,3 +290,16 @@ def test_active_flights_stream_equals_batch(spark, tmp_path):
     want = flights.active_flights(flights.clean_state_vectors(everything))
     assert got.columns == want.columns and sorted(got.collect()) == sorted(want.collect())
     assert "ffff02" in {r.key for r in got.collect()}
+
+
+def test_rejected_flights_are_set_aside_once(spark, tmp_path):
+    """Made-up records, one broken in each batch, with a stop between."""
+    source, root = str(tmp_path / "flights"), str(tmp_path / "job")
+    for offset, broken in ((0, {"callsign": 7, "firstSeen": 1}), (2, {"lastSeen": None, "estArrivalAirport": 5})):
+        rows = [flight_record(offset=offset), flight_record(offset=offset + 1, **broken)]
+        spark.createDataFrame(rows, TOPIC).coalesce(1).write.mode("append").parquet(source)
+        stream_flights.run_flight_contract(spark, source, root)
+    got = stream_flights.quarantined(spark, root)
+    assert got.columns == ["partition", "offset", "key", "value", "timestamp", "failed_rule"]
+    assert sorted((r.offset, r.failed_rule) for r in got.collect()) == [(1, "callsign"), (3, "lastSeen")]
+    assert spark.read.parquet(f"{root}/valid_flights").count() == 2
