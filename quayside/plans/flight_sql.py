@@ -238,3 +238,19 @@ SELECT to_timestamp(floor(epoch(m.timestamp) / 3600) * 3600) AS batch_start, cou
 FROM state_messages m LEFT JOIN (SELECT DISTINCT partition, "offset" FROM ({CLEAN})) c ON c.partition = m.partition AND c."offset" = m."offset"
 GROUP BY 1
 """
+
+AIRCRAFT_SEPARATION = f"""
+WITH placed AS (
+  SELECT DISTINCT ON (key, minute) * FROM (
+    SELECT *, CAST(to_timestamp(last_contact - ((last_contact % 60) + 60) % 60) AS TIMESTAMP) AS minute FROM ({CLEAN})
+    WHERE key IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+  ORDER BY key, minute, last_contact DESC, "offset" DESC, partition DESC
+),
+flying AS (SELECT key, minute, geo_altitude, radians(latitude) AS lat, radians(longitude) AS lon FROM placed WHERE NOT on_ground),
+met AS (
+  SELECT a.key, a.minute, b.key AS nearest_key, abs(a.geo_altitude - b.geo_altitude) AS height_gap,
+    CASE WHEN b.key IS NOT NULL THEN 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) END AS distance_km
+  FROM flying a LEFT JOIN flying b ON a.minute = b.minute AND a.key <> b.key
+)
+SELECT DISTINCT ON (key, minute) key, minute, nearest_key, distance_km, height_gap FROM met ORDER BY key, minute, distance_km, nearest_key
+"""

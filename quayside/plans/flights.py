@@ -14,7 +14,7 @@ parsed once into ``VARIANT`` and read with typed, type-checked paths.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -467,9 +467,10 @@ def flight_state_pairs(flights: DataFrame, clean: DataFrame, bound_s: int = 10_8
     return interval_join(left, right, "key", "flight_timestamp", "state_timestamp", bound_s)
 
 
-def feature_vectors(pairs: DataFrame) -> DataFrame:
+def feature_vectors(pairs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Nested features per (flight, state) pair: intent (airports), kinematics, temporal
-    (seconds since departure, UTC hour, ISO weekday) and spatial features."""
+    (seconds since departure, UTC hour, ISO weekday) and spatial features. Columns of ``pairs``
+    that ``keep`` names come last."""
     lc = F.col("s_last_contact")
     first = F.col("f_firstSeen")
     since = F.when((lc > 0) & (first > 0), lc - first).otherwise(F.lit(-1)).cast("bigint")
@@ -486,6 +487,7 @@ def feature_vectors(pairs: DataFrame) -> DataFrame:
         F.struct(F.col("s_latitude").alias("current_latitude"), F.col("s_longitude").alias("current_longitude"),
                  (F.col("f_estArrivalAirportHorizDistance") / F.lit(1000.0)).alias("distance_to_dest_km"))
          .alias("engineered_spatial_features"),
+        *keep,
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dedup import keep_greatest
 from quayside.operators.stream_time import prior_max
-from quayside.plans.flights import clean_state_vectors, validate_flights
+from quayside.plans.flights import FLIGHT_COLUMNS, clean_state_vectors, validate_flights
 from quayside.sources.tables import read_table
 
 EARTH_RADIUS_KM = 6371.0
@@ -34,21 +34,31 @@ def track_points(clean: DataFrame) -> DataFrame:
     return points.select("icao24", "last_contact", "geo_altitude", "velocity", F.col("before.last_contact").alias("previous"), leg.alias("leg_km"))
 
 
-def track_summary(flights: DataFrame, clean: DataFrame) -> DataFrame:
-    """One row per flight (``icao24`` and ``firstSeen`` of valid records; the last arrived record holds), also without points.
+def known_flights(flights: DataFrame) -> DataFrame:
+    """The valid flights, one per ``icao24`` and ``firstSeen``; the last arrived record holds."""
+    return keep_greatest(flights.where("valid").select("timestamp", "offset", "partition", *FLIGHT_COLUMNS),
+                         ["icao24", "firstSeen"], [F.col("timestamp"), F.col("offset"), F.col("partition")])
+
+
+def points_of_flights(flights: DataFrame, points: DataFrame) -> DataFrame:
+    """Every flight with each point of its aircraft from ``firstSeen`` to ``lastSeen``.
 
     Flights meet points by aircraft and hour, so a busy address is spread over its hours.
     """
-    known = keep_greatest(flights.where("valid").select("icao24", "firstSeen", "lastSeen", "estDepartureAirport", "estArrivalAirport",
-                                                        "timestamp", "offset", "partition"),
-                          ["icao24", "firstSeen"], [F.col("timestamp"), F.col("offset"), F.col("partition")])
-    points = track_points(clean).withColumn("hour", F.floor(F.col("last_contact") / SLICE_S))
+    points = points.withColumn("hour", F.floor(F.col("last_contact") / SLICE_S))
     hours = points.agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))  # no hours outside the telemetry
     first = F.greatest(F.floor(F.col("firstSeen") / SLICE_S), F.col("first_hour"))
     last = F.least(F.floor(F.col("lastSeen") / SLICE_S), F.col("last_hour"))
-    spans = (known.crossJoin(F.broadcast(hours)).where(first <= last)  # a single row
-                  .select("icao24", "firstSeen", "lastSeen", F.explode(F.sequence(first, last)).alias("hour")))
-    met = spans.join(points, ["icao24", "hour"]).where(F.col("last_contact").between(F.col("firstSeen"), F.col("lastSeen")))
+    spans = (flights.crossJoin(F.broadcast(hours)).where(first <= last)  # a single row
+                    .select(*flights.columns, F.explode(F.sequence(first, last)).alias("hour")))
+    return (spans.join(points, ["icao24", "hour"]).where(F.col("last_contact").between(F.col("firstSeen"), F.col("lastSeen")))
+                 .drop("hour"))
+
+
+def track_summary(flights: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row per known flight, also without points."""
+    known = known_flights(flights)
+    met = points_of_flights(known.select("icao24", "firstSeen", "lastSeen"), track_points(clean))
     flown = met.groupBy("icao24", "firstSeen").agg(
         F.count("*").alias("point_count"), F.sum(F.when(F.col("previous") >= F.col("firstSeen"), F.col("leg_km"))).alias("track_km"),
         F.max("geo_altitude").alias("max_altitude"), F.avg("velocity").alias("avg_velocity"))

@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from quayside.plans import bronze, commerce, edit_sql, edits, flight_sql, flights, report_sql, reports, sensors, tracks
+from quayside.plans import bronze, commerce, edit_sql, edits, flight_sql, flights, report_sql, reports, sensors, separation, tracks
 
 PLANS = Path(commerce.__file__).parent
 
@@ -53,6 +53,7 @@ FLIGHTS = {
     "flight_contract_validation": (flights.flight_contract_validation, flight_sql.FLIGHT_CONTRACT_VALIDATION),
     "flight_state_pairs": (flights.flight_state_pairs_job, flight_sql.FLIGHT_STATE_PAIRS),
     "flight_track_summary": (tracks.flight_track_summary, flight_sql.FLIGHT_TRACK_SUMMARY),
+    "aircraft_separation": (separation.aircraft_separation, flight_sql.AIRCRAFT_SEPARATION),
     "flight_feature_vectors": (flights.flight_feature_vectors, flight_sql.FLIGHT_FEATURE_VECTORS),
 }
 
