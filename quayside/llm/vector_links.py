@@ -3,7 +3,7 @@
 A table of the index turns a vector by two fast pseudo-random rotations (three rounds of
 random signs and a Hadamard transform each) and hashes each result to its closest axis. The vector goes
 to the bucket of both axes and, as further probes, to the two buckets in which one axis is the second
-closest. Vectors that meet are compared by their exact cosine. A pair that meets more than once
+closest. Equal vectors go there once, with their number. Vectors that meet are compared by their exact cosine. A pair that meets more than once
 counts in the first bucket it shares, so links are counted where they are found and pairs
 never leave a task. Buckets beyond a fixed size are cut into blocks, and every two blocks compared.
 """
@@ -25,6 +25,7 @@ from quayside.llm.staging import staged
 
 TABLES = 6
 BLOCK_ROWS = 1024
+PAIRS_AT_ONCE = 1 << 17
 
 
 def _rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -101,7 +102,7 @@ def _bucket_links(threshold: float, tables: int, schema: T.StructType):
     def links(rows: pa.Table) -> pa.RecordBatch | None:
         table, code, low, high = (rows.column(i)[0].as_py() for i in (0, 1, 4, 5))
         ids, own = rows.column("id").combine_chunks(), rows.column("block").to_numpy()
-        vectors = _matrix(rows.column("vector"))
+        vectors, copies = _matrix(rows.column("vector")), rows.column("copies").to_numpy()
         units = _unit(vectors)
         close = units @ units.T >= threshold
         np.fill_diagonal(close, False)
@@ -111,8 +112,11 @@ def _bucket_links(threshold: float, tables: int, schema: T.StructType):
         if not len(a):
             return None
         codes = bucket_codes(vectors, tables)
-        here = (_first_shared(codes[a], codes[b]) == (table, code)).all(axis=1)
-        counts = np.bincount(a[here], minlength=len(own))
+        counts = np.zeros(len(own), np.int64)
+        for start in range(0, len(a), PAIRS_AT_ONCE):
+            one, other = a[start:start + PAIRS_AT_ONCE], b[start:start + PAIRS_AT_ONCE]
+            here = (_first_shared(codes[one], codes[other]) == (table, code)).all(axis=1)
+            np.add.at(counts, one[here], copies[other[here]])
         counted, tree = np.flatnonzero(counts), np.array(list(_spread(close)), np.int64).reshape(-1, 2)
         first, second = np.concatenate([counted, tree[:, 0]]), np.concatenate([counted, tree[:, 1]])
         return pa.RecordBatch.from_arrays(
@@ -159,11 +163,13 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.93, id_col: str
     """
     rows = (embeddings.select(F.col(id_col).alias("id"), F.struct(F.col(label_col).alias("label"), F.col(vector_col).alias("vector")).alias("v"))
                       .groupBy("id").agg(F.min("v").alias("v")).select("id", "v.*"))
-    rows = staged(rows, "vectors")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite, F.lit(False))
-                        & F.coalesce(F.exists("vector", lambda x: x != 0), F.lit(False)))
-    buckets = _buckets(usable.select(F.hash("label").alias("group"), F.size("vector").alias("width"), "label", "id", "vector"), tables)
+    usable = (F.col("id").isNotNull() & F.col("label").isNotNull() & F.coalesce(finite, F.lit(False))
+              & F.coalesce(F.exists("vector", lambda x: x != 0), F.lit(False)))
+    rows = staged(rows.withColumn("digest", F.when(usable, F.sha2(F.col("vector").cast("string"), 256))), "vectors")
+    single = staged(rows.where("digest is not null").groupBy("label", "digest")
+                        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "single-vectors")
+    buckets = _buckets(single.select(F.xxhash64("label").alias("group"), F.size("vector").alias("width"), "id", "copies", "vector"), tables)
     key = ["table", "code", "group", "width"]
     large = buckets.groupBy(*key).count().where(F.col("count") > BLOCK_ROWS)
     blocks = F.ceil(F.coalesce("count", F.lit(1)) / BLOCK_ROWS)
@@ -171,7 +177,7 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.93, id_col: str
                   .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
                   .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
     met = cut.select("table", "code", "group", "width", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "id", "vector")
+                     "block", "id", "copies", "vector")
     linked = T.StructType([T.StructField("a", rows.schema["id"].dataType), T.StructField("b", rows.schema["id"].dataType),
                            T.StructField("n", T.LongType())])
     order = ["table", "code", "group", "width", "low", "high"]
@@ -179,8 +185,12 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.93, id_col: str
                       .mapInArrow(_bucket_links(threshold, tables, linked), linked), "vector-links")
     counts = found.where("a = b").groupBy("a").agg(F.sum("n").alias("n")).withColumnRenamed("a", "counted")
     components = connected_components(found.where("a <> b").select("a", "b"))
+    linked_vectors = (single.select("label", "digest", F.col("id").alias("first"), "copies")
+                            .join(counts, F.col("first") == F.col("counted"), "left").join(components, F.col("first") == F.col("node"), "left")
+                            .select("label", "digest", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"),
+                                    F.coalesce("component", "first").alias("component")))
     component = F.coalesce("component", "id")
-    return (rows.select("id").join(counts, F.col("id") == F.col("counted"), "left").join(components, F.col("id") == F.col("node"), "left")
+    return (rows.select("id", "label", "digest").join(linked_vectors, ["label", "digest"], "left")
                 .select(F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"),
                         F.col("id").eqNullSafe(component).alias("kept")))
 

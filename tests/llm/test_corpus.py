@@ -184,6 +184,16 @@ def test_similar_vectors(spark):
     assert vector_links.similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_copies_of_a_vector_count_without_being_compared(spark, monkeypatch):
+    """Made-up vectors: one that 3000 rows hold, 3000 rows of a near one, one far from both, and the first under another label."""
+    monkeypatch.setattr(vector_links, "PAIRS_AT_ONCE", 1)
+    one, near, far = [1.0, 0.0, 0.5, 0.0], [1.0, 0.0, 0.52, 0.01], [-1.0, 3.0, 0.0, 0.0]
+    rows = [(i, near if i % 2 else one, "a") for i in range(6000)] + [(6000, far, "a"), (6001, one, "b"), (None, one, "a")]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    got = {r[0]: tuple(r)[1:] for r in vector_links.similar_vectors(frame).collect()}
+    assert got == {i: (5999, 0, i == 0) for i in range(6000)} | {6000: (0, 6000, True), 6001: (0, 6001, True), None: (0, None, True)}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
