@@ -70,6 +70,22 @@ def create_table_if_absent(spark: SparkSession, table: str, schema: T.StructType
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns(schema)}) USING parquet{parts}{loc}")
 
 
+def register_table(spark: SparkSession, table: str, schema: T.StructType, location: str, partition_by: str | None = None) -> str:
+    """``table`` over the files at ``location``, with the partitions that they have when the catalog first sees it."""
+    if not spark.catalog.tableExists(table):
+        create_table_if_absent(spark, table, schema, location, [partition_by] if partition_by else [])
+        if partition_by:
+            append_partitions(spark.createDataFrame([], schema), location, partition_by)  # no rows: the folder must exist
+            spark.sql(f"MSCK REPAIR TABLE {table}")
+    return table
+
+
+def write_batch(spark: SparkSession, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Append a stream's batch to a catalog table partitioned by ``batch_id``; a repeated batch replaces its earlier attempt."""
+    columns = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != "batch_id")
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) SELECT {columns} FROM {{rows}}", rows=rows)
+
+
 def switch_table_location(spark: SparkSession, table: str, location: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import oracle
 from table_folders import data_dir
 from quayside.plans import edits, sensors
+from quayside.sources import sinks
 from quayside.sources.tables import read_table
 from quayside.streaming import edits as stream_edits
 
@@ -94,6 +95,21 @@ def test_stream_job_resumes_to_batch_result(spark):
                                     edits.article_counts(edits.parse_events(msgs)))
     cols = ["branch", "entity", "window_start", "window_end", "edit_count"]
     assert oracle.rows_of_spark(got, cols) == oracle.rows_of_spark(expected, cols)
+    tables = {name: stream_edits.warehouse_table(spark, os.path.join(root, "job"), name) for name in ("events", "domain", "article")}
+    assert sorted(r[0] for r in spark.table(tables["events"]).select("message_id").collect()) == sorted(
+        r[0] for r in edits.parse_events(msgs).select("message_id").collect())
+    for table in tables.values():  # a session whose catalog does not know the tables finds them again
+        spark.sql(f"DROP TABLE {table}")
+    again = stream_edits.trend_tables(spark, os.path.join(root, "job"))
+    assert oracle.rows_of_spark(again, cols) == oracle.rows_of_spark(expected, cols)
+
+
+def test_a_repeated_batch_replaces_its_rows(spark, tmp_path):
+    schema = spark.createDataFrame([], "entity string, batch_id bigint").schema
+    table = sinks.register_table(spark, "`default`.`repeated_batches`", schema, str(tmp_path / "table"), "batch_id")
+    for batch, rows in [(0, ["a", "b"]), (1, ["c"]), (1, ["d", "d"]), (2, [])]:
+        sinks.write_batch(spark, table, spark.createDataFrame([(r,) for r in rows], "entity string"), batch)
+    assert sorted(map(tuple, spark.table(table).collect())) == [("a", 0), ("b", 0), ("d", 1), ("d", 1)]
 
 
 CHANGES = ("sensor_id string, device_type string, temperature decimal(5,2), status string, "
