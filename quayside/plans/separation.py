@@ -1,8 +1,8 @@
 """The nearest other aircraft of every aircraft in the air, minute by minute.
 
 Positions are cut into cubes of space around the earth's centre, so the poles and the 180th
-meridian need no care. An aircraft is compared with those of its own and the touching cubes; who
-finds nobody within the length of a cube asks again among larger ones. Crowded regions are thus
+meridian need no care. An aircraft is compared with those of the cubes that lie within its reach,
+eight at most; who finds nobody within reach asks again further out. Crowded regions are thus
 settled in small cubes and only remote aircraft look far.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.dedup import keep_greatest
@@ -19,8 +19,8 @@ from quayside.plans.tracks import EARTH_RADIUS_KM, great_circle_km
 from quayside.sources.storage import checkpoint_root
 from quayside.sources.tables import read_table
 
-FIRST_CUBE_KM = 25.0
-GROWTH = 8
+FIRST_REACH_KM = 25.0
+GROWTH = 4
 
 
 def minute_positions(clean: DataFrame) -> DataFrame:
@@ -41,31 +41,38 @@ def nearest_aircraft(positions: DataFrame) -> DataFrame:
     north, east = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
     points = positions.select("*", *[(EARTH_RADIUS_KM * at).alias(axis) for axis, at in axes.items()]).checkpoint()
-    alone, settled, cube = points, [], FIRST_CUBE_KM
+    alone, settled, reach = points, [], FIRST_REACH_KM
     while True:
-        near = _nearest_in_cubes(alone, points, cube).checkpoint()
-        if cube > 2 * EARTH_RADIUS_KM:  # touching cubes now hold the whole earth
+        near = _nearest_within(alone, points, reach).checkpoint()
+        if reach > 2 * EARTH_RADIUS_KM:  # that holds the whole earth
             settled.append(near)
             break
-        near = near.where(F.col("nearest.distance_km") < cube)  # nobody outside the touching cubes is as near
+        near = near.where(F.col("nearest.distance_km") < reach)  # nobody in another cube is as near
         settled.append(near)
         alone = alone.join(near, ["minute", "key"], "left_anti").checkpoint()
-        cube *= GROWTH
+        reach *= GROWTH
     found = reduce(DataFrame.union, settled)
     return points.join(found, ["minute", "key"], "left").select(
         "key", "minute", F.col("nearest.key").alias("nearest_key"), "nearest.distance_km",
         F.abs(F.col("geo_altitude") - F.col("nearest.geo_altitude")).alias("height_gap"))
 
 
-def _nearest_in_cubes(asking: DataFrame, points: DataFrame, cube: float) -> DataFrame:
-    """``minute, key, nearest``: the nearest of ``points`` in the cube of each asking aircraft and the 26 around it."""
-    at = {axis: F.floor(F.col(axis) / cube) for axis in "xyz"}
-    others = points.select("minute", *[at[axis].alias(f"c{axis}") for axis in "xyz"],
+def _nearest_within(asking: DataFrame, points: DataFrame, reach: float) -> DataFrame:
+    """``minute, key, nearest``: the nearest of ``points`` in the cubes that lie within ``reach`` km of each asking aircraft.
+
+    A cube is two reaches long. Spark takes the table of askers and their cubes for no larger than
+    that of the askers and might send it whole to every executor, so the join is told to shuffle.
+    """
+    def cube(at: Column) -> Column:
+        return F.floor(at / (2 * reach))
+
+    others = points.select("minute", *[cube(F.col(axis)).alias(f"c{axis}") for axis in "xyz"],
                            F.struct("key", "latitude", "longitude", "geo_altitude").alias("other"))
-    around = asking.select("minute", "key", "latitude", "longitude", *[at[axis].alias(f"c{axis}") for axis in "xyz"])
+    around = asking.select("minute", "key", "latitude", "longitude",
+                           *[F.sequence(cube(F.col(axis) - reach), cube(F.col(axis) + reach)).alias(f"c{axis}") for axis in "xyz"])
     for axis in "xyz":
-        around = around.withColumn(f"c{axis}", F.explode(F.sequence(F.col(f"c{axis}") - 1, F.col(f"c{axis}") + 1)))
-    met = around.join(others, ["minute", "cx", "cy", "cz"]).where(F.col("key") != F.col("other.key"))
+        around = around.withColumn(f"c{axis}", F.explode(f"c{axis}"))
+    met = around.hint("merge").join(others, ["minute", "cx", "cy", "cz"]).where(F.col("key") != F.col("other.key"))
     km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("other.latitude"), F.col("other.longitude"))
     return met.groupBy("minute", "key").agg(
         F.min(F.struct(km.alias("distance_km"), F.col("other.key").alias("key"), F.col("other.geo_altitude").alias("geo_altitude"))).alias("nearest"))

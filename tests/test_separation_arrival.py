@@ -35,6 +35,16 @@ def test_nearest_aircraft_everywhere_on_earth(spark):
     assert separation.nearest_aircraft(frame.limit(0)).count() == 0
 
 
+def test_aircraft_are_not_sent_whole_to_every_executor(spark, capsys):
+    """The join of a few positions with themselves shuffles, however small the tables look."""
+    rows = [(f"a{i}", MINUTE, 10.0 + i / 100, 20.0, 0.0, float(i), 0.0, 0.0) for i in range(40)]
+    points = spark.createDataFrame(rows, "key string, minute timestamp, latitude double, longitude double, geo_altitude double, x double, y double, z double")
+    near = separation._nearest_within(points, points, 25.0)
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert near.count() == 40
+
+
 def flights_and_points(spark, longer=0):
     """Sixty flights of an hour or two that slow down as they come in; ``longer`` extends the held-out ones."""
     flights, points = [], []
