@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -270,6 +271,17 @@ def test_late_records_join_the_session_holding_stream_time(spark):
     assert [(s, n) for s, n, _ in got] == [(-50, 5)]
 
 
+def test_sessions_of_an_aircraft_with_very_many_late_records(spark):
+    """Made-up records of one aircraft, every second one late: each is decided without going through all before it."""
+    late = F.col("id") % 2
+    rows = spark.range(200_000).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit("A").alias("key"),
+                                       (F.col("id") - late * 500 + 5000).alias("last_contact"), F.lit(1.0).alias("velocity"))
+    start = time.monotonic()
+    got = flights.velocity_sessions(rows).collect()
+    assert [(r.key, r.record_count) for r in got] == [("A", 200_000)]
+    assert time.monotonic() - start < 60
+
+
 def test_active_flights_stream_equals_batch(spark, tmp_path):
     """Arrival slices, one of them late, with a stop between; a landed aircraft stays away when an older record arrives."""
     raw = read_table(spark, data_dir("sf0.001"), "state_messages")
