@@ -5,47 +5,38 @@ the sensors it touched:
 
 * with full-row updates that is the last insert-or-delete, which stays as a marker, and the last
   change; both are maxima over sequence numbers, so late and repeated changes fall into place;
-* with relative updates it is the last insert-or-delete and every change after it, by sequence
-  number, so a change that arrives late is still added, and one that comes again is not.
+* with relative updates it is the set of its changes, so a change that arrives late is still added,
+  and one that comes again is not; those since the last insert-or-delete make its row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.operators import changes as C
 from quayside.plans import sensors as S
 from quayside.streaming.topics import UpdatedRows, newest_rows, read_files, start_batches
 
 KEY = "sensor_id"
-CHANGE = ["seq", "op", "temperature", "delta", "device_type", "last_updated"]
-DELTA_COLUMNS = ["sensor_id", "device_type", "temperature", "updates", "last_updated", "live"]
-DELTA_ROWS = "sensor_id string, device_type string, temperature decimal(5,2), updates bigint, last_updated timestamp, live boolean"
-DELTA_STATE = "seqs array<bigint>, ops array<string>, amounts array<decimal(5,2)>, device_type string, last_updated timestamp"
 
 
-def add_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One sensor's relative changes joined to those kept; only its last insert-or-delete and what follows it stay."""
-    changes = {}
-    if state.exists:
-        seqs, ops, amounts, device, stamp = state.get
-        changes = {seq: (op, amount, device, stamp) for seq, op, amount in zip(seqs, ops, amounts)}
-    for rows in batches:
-        for seq, op, temperature, delta, device, stamp in rows[CHANGE].itertuples(index=False, name=None):
-            amount = temperature if op == "INSERT" else delta
-            changes.setdefault(seq, (op, None if pd.isna(amount) else amount, device, stamp))
-    start = max((seq for seq, change in changes.items() if change[0] != "UPDATE"), default=min(changes))
-    seqs = sorted(seq for seq in changes if seq >= start)
-    ops, amounts, devices, stamps = zip(*map(changes.get, seqs))
-    state.update((seqs, list(ops), list(amounts), devices[0], stamps[-1]))
-    live = ops[0] == "INSERT"
-    total = sum(filter(None, amounts)) if live and amounts[0] is not None else None
-    yield pd.DataFrame([[key[0], devices[0], total, len(seqs) - 1, stamps[-1], live]], columns=DELTA_COLUMNS)
+def relative_changes(feed: DataFrame) -> DataFrame:
+    """Per sensor what its relative changes since the last insert-or-delete add up to, and whether it is ``live``."""
+    amount = F.when(F.col("op") == "INSERT", F.col("temperature")).otherwise(F.col("delta"))
+    change = F.struct("seq", "op", amount.alias("amount"), "device_type", "last_updated")
+    changes = feed.groupBy(KEY).agg(F.array_sort(F.collect_set(change)).alias("all"))
+    marks = F.filter("all", lambda c: c.op != "UPDATE")
+    start = F.coalesce(F.try_element_at(marks, F.lit(-1)).seq, F.col("all")[0].seq)
+    since = changes.select(KEY, "all", start.alias("start")).select(KEY, F.filter(
+        "all", lambda c, i: (c.seq >= F.col("start")) & ((i == 0) | (F.get("all", i - 1).seq != c.seq))).alias("since"))
+    live = F.col("since")[0].op == "INSERT"
+    total = F.aggregate("since", F.lit(0).cast("decimal(38,2)"),
+                        lambda sum_, c: (sum_ + F.coalesce(c.amount, F.lit(0))).cast("decimal(38,2)"))
+    return since.select(KEY, F.col("since")[0].device_type.alias("device_type"),
+                        F.when(live & F.col("since")[0].amount.isNotNull(), total).try_cast("decimal(5,2)").alias("temperature"),
+                        (F.size("since") - 1).cast("bigint").alias("updates"),
+                        F.element_at("since", -1).last_updated.alias("last_updated"), live.alias("live"))
 
 
 def run_sensor_state(spark: SparkSession, changes: str, root: str, max_files_per_trigger: int | None = None,
@@ -54,8 +45,7 @@ def run_sensor_state(spark: SparkSession, changes: str, root: str, max_files_per
     root = root.rstrip("/")
     feed = read_files(spark, changes, max_files_per_trigger=max_files_per_trigger)
     folds = {"full_row": C.fold_full_row_changes(feed, KEY, "seq", "op", S.VALUES),
-             "delta": feed.groupBy(KEY).applyInPandasWithState(add_changes, DELTA_ROWS, DELTA_STATE, "update",
-                                                               GroupStateTimeout.NoTimeout)}
+             "delta": relative_changes(feed)}
     queries = [start_batches(fold, UpdatedRows(f"{root}/{name}"), f"{root}/checkpoints/{name}", output_mode="update",
                              available_now=available_now) for name, fold in folds.items()]
     if available_now:
