@@ -17,13 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Parts that one Python worker remembers between batches (about 60 MB).
+#: Parts that one Python worker remembers between batches (about 60 MB), and words and marks that they are made of (about 110 MB).
 REMEMBERED = 200_000
+REMEMBERED_WORDS = 600_000
 ROWS = 1024
 TOGETHER = 128  # texts that the library encodes at once; its results are many times larger than the ids
 
-#: A word of plain letters and the punctuation behind it: two tokens' worth of text for any pattern used here.
-PLAIN = re.compile(r"( ?)([A-Za-z]+)([!-/:-@\[-`{-~]*)")
+#: A word of Latin letters and the punctuation behind it, which any pattern used here splits just there.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN = re.compile(rf"( ?[{LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 
 
 class ChunkEncoder:
@@ -41,7 +43,7 @@ class ChunkEncoder:
         texts = pc.fill_null(texts, "")
         lists = pc.split_pattern(texts, " ")
         words = lists.flatten().dictionary_encode()
-        parts, unit = words.dictionary.to_pylist(), words.indices.to_numpy().astype(np.int64)
+        parts, unit = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy().astype(np.int64)
         cuts = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
         firsts, at = np.unique(unit[cuts[:-1]], return_inverse=True)
         # A text in which a space touches other white space, or an end, is encoded whole.
@@ -84,30 +86,43 @@ def encoded_texts(encode: ChunkEncoder, batches: Iterator[pa.RecordBatch]) -> It
 @lru_cache(maxsize=2)
 def library_encoder(definition: str) -> ChunkEncoder:
     """Encoder by the ``tokenizers`` library from a tokenizer's JSON definition; no special tokens."""
-    return ChunkEncoder(library_encode(definition))
+    return ChunkEncoder(library_encode(definition, REMEMBERED_WORDS))
 
 
-def library_encode(definition: str) -> Callable[[list[str]], list[bytes]]:
-    """Strings to their ids, as bytes of unsigned 32-bit integers."""
+def library_encode(definition: str, remembered: int = 0) -> Callable[[list[str]], list[bytes]]:
+    """Strings to their ids, as bytes of unsigned 32-bit integers; the ids of so many words are remembered."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
-    # How the tokenizer writes a word after a space before it looks up merges.
-    normal = tokenizer.normalizer.normalize_str(" Ab") if tokenizer.normalizer else " Ab"
-    written = tokenizer.pre_tokenizer.pre_tokenize_str(normal)[-1][0]
-    space, lower, merge = written[:-2], written[-2] == "a", tokenizer.model.tokenize
+    def written(text: str) -> str:
+        """How the tokenizer writes a text of one pre-token before it looks up merges."""
+        return tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text)[-1][0]
 
-    def encode(texts: list[str]) -> list[bytes]:
-        coded: list[bytes] = []
-        others = []
+    table = {letter: written(chr(letter)) for letter in range(256) if re.match(f"[{LETTERS}]", chr(letter))}
+    table[ord(" ")] = written(" a")[:-1]
+    line_end = array("I", tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
+    known: dict[str, bytes] = {}
+
+    def merged(word: str) -> bytes:
+        ids = array("I", [t.id for t in tokenizer.model.tokenize(word.translate(table))]).tobytes()
+        if len(known) < remembered:
+            known[word] = ids
+        return ids
+
+    def of_words(texts: list[str]) -> bytes | None:
+        """Ids of lines that are a plain word each; none if there are others."""
+        coded = []
         for text in texts:
-            if plain := PLAIN.fullmatch(text):
-                before, word, marks = plain.groups()
-                tokens = merge((space if before else "") + (word.lower() if lower else word))
-                coded.append(array("I", [t.id for t in (tokens + merge(marks) if marks else tokens)]).tobytes())
-            else:
-                others.append(len(coded))
-                coded.append(b"")
+            if not (plain := PLAIN.fullmatch(text)):
+                return None
+            word, marks = plain.groups()
+            ids = known.get(word) or merged(word)
+            coded.append(ids + (known.get(marks) or merged(marks)) if marks else ids)
+        return line_end.join(coded)
+
+    def encode(texts: list[str]) -> list[bytes]:
+        coded = [of_words(text.split("\n")) for text in texts]
+        others = [i for i, ids in enumerate(coded) if ids is None]
         for at in range(0, len(others), TOGETHER):
             some = others[at:at + TOGETHER]
             for i, found in zip(some, tokenizer.encode_batch_fast([texts[i] for i in some], add_special_tokens=False)):
