@@ -12,7 +12,7 @@ import base64
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.llm.chunks import REMEMBERED, ChunkEncoder, encoded_texts
+from quayside.llm.chunks import REMEMBERED_WORDS, ChunkEncoder, encoded_texts
 
 #: How the vocabulary's texts are split before merging.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -99,14 +99,14 @@ def rank_encoder(data: bytes) -> ChunkEncoder:
     known: dict[str, bytes] = {}
 
     def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED // 3:
-            known.clear()
         split = list(map(PATTERN.findall, texts))
         new = list(set(chain.from_iterable(split)).difference(known))
         coded = [piece.encode() for piece in new]
         merged = iter(merge([piece for piece in coded if piece not in ranks], ranks))
-        known.update((piece, ranks[code].to_bytes(4, "little") if code in ranks else next(merged)) for piece, code in zip(new, coded))
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        added = {piece: ranks[code].to_bytes(4, "little") if code in ranks else next(merged) for piece, code in zip(new, coded)}
+        ids = [b"".join([known.get(piece) or added[piece] for piece in pieces]) for pieces in split]
+        known.update(islice(added.items(), max(REMEMBERED_WORDS - len(known), 0)))
+        return ids
 
     return ChunkEncoder(encode)
 

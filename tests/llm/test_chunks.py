@@ -1,5 +1,6 @@
 """Words are looked up once by a worker. All texts are made up for the tests."""
 
+import base64
 import os
 import random
 from itertools import product
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from quayside.llm import chunks
+from quayside.llm import byte_pairs, chunks
 
 VOCABULARIES = os.environ.get("TOKENIZER_DIR", "")
 needs_vocabulary = pytest.mark.skipif(not VOCABULARIES, reason="TOKENIZER_DIR is not set")
@@ -51,3 +52,15 @@ def test_words_and_lines_equal_the_library(name):
     ids, ends = chunks.library_encoder(definition(name))(pa.array(texts))
     for text, got in zip(texts, np.split(ids, ends[:-1]), strict=True):
         assert got.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_merged_words_are_remembered_between_batches(monkeypatch):
+    ranks = "\n".join(f"{base64.b64encode(bytes([b])).decode()} {b}" for b in range(256)).encode()
+    merged, merge = [], byte_pairs.merge
+    monkeypatch.setattr(byte_pairs, "merge", lambda pieces, ranks: merged.append(len(pieces)) or merge(pieces, ranks))
+    encode = byte_pairs.rank_encoder(ranks)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(x) for x in product(letters, letters, letters, letters[:4])]
+    for mark in ",.":
+        encode(pa.array([" ".join(f"{word}{mark}" for word in words)]))
+    assert merged[0] >= len(words) and sum(merged[3:]) <= 2
