@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import re
 import time
 
 import pytest
@@ -315,3 +316,10 @@ def test_rejected_flights_are_set_aside_once(spark, tmp_path):
     assert got.columns == ["partition", "offset", "key", "value", "timestamp", "failed_rule"]
     assert sorted((r.offset, r.failed_rule) for r in got.collect()) == [(1, "callsign"), (3, "lastSeen")]
     assert spark.read.parquet(f"{root}/valid_flights").count() == 2
+
+
+def test_the_jvm_compiles_the_cleaning_of_state_records(spark, capsys):
+    """Methods above 8000 bytes are only ever interpreted, at half the speed."""
+    flights.clean_state_vectors(topic(spark, [state()])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
