@@ -1,9 +1,11 @@
 """Physical plans: filters reach the scan, the replicated registry is broadcast, payloads are
 parsed once, and no row-at-a-time Python runs in the hot paths."""
 
+import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from table_folders import data_dir
 from quayside.plans import edits, flights
 from quayside.sources.tables import read_table
@@ -53,7 +55,6 @@ def test_column_pruning_reaches_the_scan(spark):
 
 
 def test_stream_topology_matches_batch_for_clean_and_pairs(spark):
-    from pyspark.sql import functions as F
     folder = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="topology-", dir="/tmp")
     for table in ("state_messages", "flight_messages", "aircraft_registry"):
@@ -69,3 +70,26 @@ def test_stream_topology_matches_batch_for_clean_and_pairs(spark):
     quarantine = stream_flights.quarantined(spark, os.path.join(root, "job"))
     rejected = flights.flight_contract_validation(spark, folder).where(~F.col("valid"))
     assert quarantine.count() == rejected.count()
+
+
+def test_stream_features_pair_records_of_any_batch(spark, tmp_path):
+    # All records are made up for the test.
+    topic = "key string, value string, timestamp string, partition int, offset long"
+
+    def deliver(table, rows):
+        records = [("abc123", value, at, 0, offset) for offset, value, at in rows]
+        spark.createDataFrame(records, topic).withColumn("timestamp", F.to_timestamp("timestamp")).coalesce(1).write.mode("append").parquet(str(tmp_path / table))
+
+    def run():
+        stream_flights.run_flight_topology(spark, *(str(tmp_path / t) for t in ("states", "flights", "registry", "job")))
+        return spark.read.parquet(str(tmp_path / "job/features")).count()
+
+    state = '["abc123", "TST1", "Nowhere", 1748860279, 1748860280, 1.5, 2.5, 3340.4, false, 237.3, 286.4, 2.0, null, 3370.4, "7521", false, 0, 5]'
+    flight = json.dumps({"icao24": "abc123", "firstSeen": 1748827416, "lastSeen": 1748841059} | dict.fromkeys(flights.FLIGHT_INT32, 1))
+    deliver("registry", [(0, "{}", "2025-06-01 00:00:00")])
+    deliver("flights", [(0, flight, "2025-06-01 12:00:00"), (1, flight, "2025-06-02 12:00:00")])
+    deliver("states", [(0, state, "2025-06-02 12:00:00")])
+    assert run() == 1
+    deliver("flights", [(2, flight, "2025-06-02 15:00:00"), (3, flight, "2025-06-02 15:00:01")])
+    deliver("states", [(1, state, "2025-06-01 12:30:00")])  # a day late
+    assert run() == 3
